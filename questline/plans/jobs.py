@@ -11,8 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from questline.operators import churn, engagement, experiment, segments, star
+from questline import schemas
+from questline.operators import catalog, churn, engagement, experiment, quality, reports, segments, star
+from questline.plans import stages
 from questline.plans.inputs import open_star
+from questline.session import new_work_dir
+from questline.sources import responses, tables
+from questline.sources.store import TableStore
 
 
 def dim_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,3 +199,195 @@ def segment_players(spark: SparkSession, data_dir: str) -> DataFrame:
     players, clusters = _segment_run(spark, data_dir)
     labels = segments.label_segments(segments.segment_profiles_raw(players, clusters))
     return segments.segment_players(players, clusters, labels)
+
+
+# ----------------------------------------------------------------- reports
+
+
+def hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hourly_report(hourly_pattern(spark, data_dir))
+
+
+def regional_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.regional_report(regional_stats(spark, data_dir))
+
+
+def player_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = open_star(spark, data_dir).sessions_by_key
+    return reports.player_type_report(engagement.player_type_stats(fact), fact)
+
+
+def predictor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.predictor_report(churn_importance(spark, data_dir))
+
+
+def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.segment_report(segment_profiles(spark, data_dir))
+
+
+def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = open_star(spark, data_dir)
+    fact = s.sessions_by_key
+    daily = engagement.daily_active(fact)
+    players, clusters = s.dim_players, segments.segment_fit(segments.segment_features(s.dim_players))[0]
+    return reports.headline_findings(
+        engagement.player_type_stats(fact),
+        daily,
+        engagement.dau_trend(daily, rounded=False),
+        engagement.hourly_pattern(fact),
+        engagement.game_engagement(fact, s.dim_games),
+        engagement.regional_stats(fact),
+        segments.segment_profiles(players, clusters),
+    )
+
+
+def kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = open_star(spark, data_dir)
+    return reports.kpi_tiles(s.inputs.events, s.dim_players, s.sessions_by_key, s.dim_date)
+
+
+# ------------------------------------------------------ sources and quality
+
+
+def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_events(spark, tables.table_path(data_dir, "player_events"))
+
+
+def read_game_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat catalog; the catalog parsed from the fetch responses is the fallback."""
+    return open_star(spark, data_dir).inputs.metadata
+
+
+def read_store_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat store table; the table parsed from the fetch responses is the fallback."""
+    return open_star(spark, data_dir).inputs.stats
+
+
+def parse_game_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.parse_game_metadata(open_star(spark, data_dir).inputs.responses("metadata_responses"))
+
+
+def parse_store_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.parse_store_stats(open_star(spark, data_dir).inputs.responses("store_responses"))
+
+
+def table_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.table_census(
+        {name: spark.read.parquet(tables.table_path(data_dir, name)) for name in schemas.INPUT_TABLES}
+    )
+
+
+def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule counts; the clean and quarantined rows are written to a fresh work folder."""
+    events = read_events(spark, data_dir)
+    clean, quarantine = quality.split_events(events)
+    store = TableStore(spark, new_work_dir(spark, "validated_events"))
+    store.write("clean_events", clean)
+    store.write("quarantined_events", quarantine)
+    return quality.rule_violations(events)
+
+
+def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dedupe_events(read_events(spark, data_dir))
+
+
+def upsert_game_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the responses into the catalog and write the merged catalog as its new version."""
+    inputs = open_star(spark, data_dir).inputs
+    merged = catalog.upsert_game_metadata(inputs.metadata, inputs.responses("metadata_responses"))
+    store = TableStore(spark, new_work_dir(spark, "catalogs"))
+    store.write("game_metadata", merged)
+    return store.read("game_metadata")
+
+
+def upsert_store_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the responses into the store table and write the merged table as its new version."""
+    inputs = open_star(spark, data_dir).inputs
+    merged = catalog.upsert_store_stats(inputs.stats, inputs.responses("store_responses"))
+    store = TableStore(spark, new_work_dir(spark, "catalogs"))
+    store.write("store_stats", merged)
+    return store.read("store_stats")
+
+
+# ------------------------------------------------------------------ stages
+
+
+def write_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = open_star(spark, data_dir)
+    built = {"dim_games": s.dim_games, "dim_players": s.dim_players, "fact_sessions": s.fact_sessions, "dim_date": s.dim_date}
+    store = TableStore(spark, new_work_dir(spark, "warehouse"))
+    for name, df in built.items():
+        store.write(name, df, ("date",) if name == "fact_sessions" else ())
+    return store.counts(stages.STAR_TABLES)
+
+
+def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw, star and analysis tables exported as CSV folders with a header."""
+    s = open_star(spark, data_dir)
+    star_tables = stages.StarTables(s.dim_games, s.dim_players, s.fact_sessions, s.dim_date)
+    frames = {
+        "player_events": s.inputs.events,
+        "game_metadata": s.inputs.metadata,
+        "store_stats": s.inputs.stats,
+        **dict(zip(stages.STAR_TABLES, [s.dim_games, s.dim_players, s.fact_sessions, s.dim_date])),
+        **stages.analysis_results(star_tables),
+    }
+    return stages.export_csv(frames, new_work_dir(spark, "export"))
+
+
+def _paths(data_dir: str) -> tuple[str, str, str]:
+    return tuple(tables.table_path(data_dir, n) for n in ("player_events", "metadata_responses", "store_responses"))
+
+
+def ingest_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stages.ingest_stage(spark, *_paths(data_dir), new_work_dir(spark, "raw"))
+
+
+def _ingested(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, DataFrame]:
+    """A landed raw folder, and the flat catalogs to fall back on."""
+    raw_root = new_work_dir(spark, "raw")
+    stages.ingest_stage(spark, *_paths(data_dir), raw_root)
+    inputs = open_star(spark, data_dir).inputs
+    return raw_root, inputs.metadata, inputs.stats
+
+
+def transform_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the star from the flat catalogs (the parsed responses are the fallback)."""
+    raw_root = new_work_dir(spark, "raw")
+    inputs = open_star(spark, data_dir).inputs
+    raw = TableStore(spark, raw_root)
+    raw.write("events", inputs.events)
+    raw.write("game_metadata", inputs.metadata)
+    raw.write("store_stats", inputs.stats)
+    fallback_metadata = responses.parse_game_metadata(inputs.responses("metadata_responses"))
+    fallback_stats = responses.parse_store_stats(inputs.responses("store_responses"))
+    counts, _ = stages.transform_stage(
+        spark, raw_root, new_work_dir(spark, "warehouse"), fallback_metadata, fallback_stats, new_work_dir(spark, "export")
+    )
+    return counts
+
+
+def _warehouse(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    raw_root, metadata, stats = _ingested(spark, data_dir)
+    warehouse_root = new_work_dir(spark, "warehouse")
+    stages.transform_stage(spark, raw_root, warehouse_root, metadata, stats)
+    return raw_root, warehouse_root
+
+
+def analysis_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, warehouse_root = _warehouse(spark, data_dir)
+    return stages.analysis_stage(spark, warehouse_root, new_work_dir(spark, "results"))
+
+
+def report_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw_root, warehouse_root = _warehouse(spark, data_dir)
+    results_root = new_work_dir(spark, "results")
+    stages.analysis_stage(spark, warehouse_root, results_root)
+    return stages.report_stage(spark, results_root, warehouse_root, raw_root, new_work_dir(spark, "reports"))
+
+
+def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = open_star(spark, data_dir).inputs
+    flat_metadata = tables.read_declared(spark, inputs.path("game_metadata"), schemas.GAME_METADATA, required=[])
+    flat_stats = tables.read_declared(spark, inputs.path("store_stats"), schemas.STORE_STATS, required=[])
+    return stages.full_run(spark, *_paths(data_dir), flat_metadata, flat_stats, new_work_dir(spark, "run"))
