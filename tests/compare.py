@@ -23,10 +23,10 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _normal(value):
-    if value is None:
+    if value is None or value is pd.NaT or value is pd.NA:
         return None
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        return None if math.isnan(value) else round(float(value), 6)
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
     if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
