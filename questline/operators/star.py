@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from questline.functions import calendar_parts, clean_name, primary_genre, round_half_even, round_half_up
 from questline.functions.text import nfc_fold
 from questline.operators.keys import with_dense_key
-from questline.operators.util import asc_last, broadcast_if_small, fail_if_any
+from questline.operators.util import asc_last, broadcast_if_small, unique_lookup
 from questline.schemas import PLAYER_EVENTS
 
 SESSION_START = "session_start"
@@ -60,12 +60,9 @@ def dim_games(metadata: DataFrame, stats: DataFrame) -> DataFrame:
         F.col("negative_reviews").alias("_neg"),
         F.col("players_2weeks").alias("_p2w"),
     ).filter(F.col("_name_key").isNotNull())
-    fail_if_any(
-        store.groupBy("_name_key").count().filter(F.col("count") > 1),
-        "two store rows share a cleaned name",
-    )
+    lookup = unique_lookup(store, "_name_key", "two store rows share a cleaned name")
     games = metadata.withColumn("_name_key", clean_name(F.col("name")))
-    joined = games.join(broadcast_if_small(store), "_name_key", "left")
+    joined = games.join(lookup, "_name_key", "left")
     pos = F.coalesce(F.col("_pos"), F.lit(0)).cast("bigint")
     neg = F.coalesce(F.col("_neg"), F.lit(0)).cast("bigint")
     released_ok = F.col("released").rlike(r"^\d{4}-\d{2}-\d{2}$")
@@ -196,13 +193,6 @@ def session_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def check_unique_game_names(games: DataFrame) -> None:
-    fail_if_any(
-        games.filter(F.col("game_name").isNotNull()).groupBy("game_name").count().filter(F.col("count") > 1),
-        "two dim_games rows share a game_name",
-    )
-
-
 def fact_sessions(
     events: DataFrame, players: DataFrame, games: DataFrame, with_session_key: bool = True
 ) -> DataFrame:
@@ -214,7 +204,11 @@ def fact_sessions(
     session is dropped.  ``with_session_key=False`` skips the numbering for
     aggregates that never read it.
     """
-    check_unique_game_names(games)
+    lookup_games = unique_lookup(
+        games.filter(F.col("game_name").isNotNull()).select(F.col("game_name").alias("game"), "game_key"),
+        "game",
+        "two dim_games rows share a game_name",
+    )
     sessions = sessions_of(events)
     if with_session_key:
         order = [F.col("timestamp").asc_nulls_last(), F.col("player_id").asc_nulls_last()] + asc_last(
@@ -223,9 +217,6 @@ def fact_sessions(
         sessions = with_dense_key(sessions, order, "session_key")
     else:
         sessions = sessions.withColumn("session_key", F.lit(None).cast("bigint"))
-    lookup_games = broadcast_if_small(
-        games.filter(F.col("game_name").isNotNull()).select(F.col("game_name").alias("game"), "game_key")
-    )
     lookup_players = players.select("player_id", "player_key")
     joined = sessions.join(lookup_players, "player_id", "left").join(lookup_games, "game", "left")
     parts = calendar_parts(F.col("timestamp"))

@@ -18,6 +18,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def unique_lookup(df: DataFrame, key: str, message: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """A lookup side with one row per non-null ``key``: fail on a repeat, broadcast it when small.
+
+    One grouped job answers both questions: the largest group size and the
+    row count.
+    """
+    sizes = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    stats = sizes.agg(F.max("_n").alias("dup"), F.sum("_n").alias("rows")).first()
+    if stats["dup"] is not None and stats["dup"] > 1:
+        repeated = sizes.filter(F.col("_n") > 1).select(key).first()[0]
+        raise ValueError(f"{message}: {repeated!r}")
+    rows = stats["rows"] or 0
+    return F.broadcast(df) if rows <= max_rows else df
+
+
 def combine_rows(*frames: DataFrame) -> DataFrame:
     """Merge one-row results into one row without a join.
 
@@ -31,13 +46,6 @@ def combine_rows(*frames: DataFrame) -> DataFrame:
     return union.agg(*[F.max(c).alias(c) for c in columns])
 
 
-def fail_if_any(df: DataFrame, message: str) -> None:
-    """Raise ``ValueError(message)`` when ``df`` has a row (checked with a one-row probe)."""
-    rows = df.limit(1).collect()
-    if rows:
-        raise ValueError(f"{message}: {rows[0].asDict()}")
-
-
 def asc_last(*cols: str) -> list[Column]:
     """Ascending order with NULLs after every value."""
     return [F.col(c).asc_nulls_last() for c in cols]
