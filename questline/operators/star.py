@@ -194,21 +194,24 @@ def session_rows(events: DataFrame) -> DataFrame:
 
 
 def fact_sessions(
-    events: DataFrame, players: DataFrame, games: DataFrame, with_session_key: bool = True
+    events: DataFrame, players: DataFrame, games: DataFrame | None, with_session_key: bool = True
 ) -> DataFrame:
     """One row per session start with player, game and session keys.
 
     session_key runs 1..N by timestamp, then player_id (NULLs last), then the
     other input columns, so identical rows are the only ties.  Players are
     looked up by id and games by exact title; misses stay NULL and no
-    session is dropped.  ``with_session_key=False`` skips the numbering for
-    aggregates that never read it.
+    session is dropped.  ``with_session_key=False`` skips the numbering and
+    ``games=None`` skips the title lookup (and its column), for aggregates
+    that read neither.
     """
-    lookup_games = unique_lookup(
-        games.filter(F.col("game_name").isNotNull()).select(F.col("game_name").alias("game"), "game_key"),
-        "game",
-        "two dim_games rows share a game_name",
-    )
+    lookup_games = None
+    if games is not None:
+        lookup_games = unique_lookup(
+            games.filter(F.col("game_name").isNotNull()).select(F.col("game_name").alias("game"), "game_key"),
+            "game",
+            "two dim_games rows share a game_name",
+        )
     sessions = sessions_of(events)
     if with_session_key:
         order = [F.col("timestamp").asc_nulls_last(), F.col("player_id").asc_nulls_last()] + asc_last(
@@ -217,13 +220,14 @@ def fact_sessions(
         sessions = with_dense_key(sessions, order, "session_key")
     else:
         sessions = sessions.withColumn("session_key", F.lit(None).cast("bigint"))
-    lookup_players = players.select("player_id", "player_key")
-    joined = sessions.join(lookup_players, "player_id", "left").join(lookup_games, "game", "left")
+    joined = sessions.join(players.select("player_id", "player_key"), "player_id", "left")
+    if lookup_games is not None:
+        joined = joined.join(lookup_games, "game", "left")
     parts = calendar_parts(F.col("timestamp"))
     return joined.select(
         "session_key",
         "player_key",
-        "game_key",
+        *(["game_key"] if lookup_games is not None else []),
         "timestamp",
         *[expr.alias(name) for name, expr in parts.items()],
         "platform",

@@ -69,6 +69,15 @@ class Star:
         """The fact without session_key, for aggregates that never read it."""
         return star.fact_sessions(self.inputs.events, self.dim_players, self.dim_games, with_session_key=False)
 
+    @cached_property
+    def player_sessions(self) -> DataFrame:
+        """The fact without session_key and game_key, for aggregates over players and time.
+
+        It needs no catalog, so these aggregates neither wait for nor fail on
+        the game dimension.
+        """
+        return star.fact_sessions(self.inputs.events, self.dim_players, None, with_session_key=False)
+
     @cached_property
     def dim_date(self) -> DataFrame:
         return star.dim_date_from_events(self.inputs.events)

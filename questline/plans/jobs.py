@@ -46,7 +46,7 @@ def orphan_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_active(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.daily_active(open_star(spark, data_dir).sessions_by_key)
+    return engagement.daily_active(open_star(spark, data_dir).player_sessions)
 
 
 def game_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,23 +60,23 @@ def approx_game_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.player_type_stats(open_star(spark, data_dir).sessions_by_key)
+    return engagement.player_type_stats(open_star(spark, data_dir).player_sessions)
 
 
 def hourly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.hourly_pattern(open_star(spark, data_dir).sessions_by_key)
+    return engagement.hourly_pattern(open_star(spark, data_dir).player_sessions)
 
 
 def regional_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.regional_stats(open_star(spark, data_dir).sessions_by_key)
+    return engagement.regional_stats(open_star(spark, data_dir).player_sessions)
 
 
 def weekend_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.weekend_split(open_star(spark, data_dir).sessions_by_key)
+    return engagement.weekend_split(open_star(spark, data_dir).player_sessions)
 
 
 def dau_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.dau_trend(engagement.daily_active(open_star(spark, data_dir).sessions_by_key))
+    return engagement.dau_trend(engagement.daily_active(open_star(spark, data_dir).player_sessions))
 
 
 def approx_daily_active(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,12 +88,12 @@ def approx_daily_active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arm_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = open_star(spark, data_dir).sessions_by_key
+    fact = open_star(spark, data_dir).player_sessions
     return experiment.arm_sessions(fact, experiment.ab_assign(fact))
 
 
 def ab_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiment.ab_assign(open_star(spark, data_dir).sessions_by_key)
+    return experiment.ab_assign(open_star(spark, data_dir).player_sessions)
 
 
 def ab_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +213,7 @@ def regional_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = open_star(spark, data_dir).sessions_by_key
+    fact = open_star(spark, data_dir).player_sessions
     return reports.player_type_report(engagement.player_type_stats(fact), fact)
 
 
@@ -227,7 +227,7 @@ def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     s = open_star(spark, data_dir)
-    fact = s.sessions_by_key
+    fact = s.player_sessions
     daily = engagement.daily_active(fact)
     players, clusters = s.dim_players, segments.segment_fit(segments.segment_features(s.dim_players))[0]
     return reports.headline_findings(
@@ -235,7 +235,7 @@ def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         daily,
         engagement.dau_trend(daily, rounded=False),
         engagement.hourly_pattern(fact),
-        engagement.game_engagement(fact, s.dim_games),
+        engagement.game_engagement(s.sessions_by_key, s.dim_games),
         engagement.regional_stats(fact),
         segments.segment_profiles(players, clusters),
     )
@@ -243,7 +243,7 @@ def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     s = open_star(spark, data_dir)
-    return reports.kpi_tiles(s.inputs.events, s.dim_players, s.sessions_by_key, s.dim_date)
+    return reports.kpi_tiles(s.inputs.events, s.dim_players, s.player_sessions, s.dim_date)
 
 
 # ------------------------------------------------------ sources and quality
