@@ -11,6 +11,7 @@ executor is lost and a stage is recomputed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,12 +28,18 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
-    ranged = df.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(*order)
-    # monotonically_increasing_id is (partition << 33) + position within the partition.
-    tagged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
-        _POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    )
-    return reliable_checkpoint(tagged)
+    # The range partitioner samples its input in a job of its own; keeping the
+    # input for the checkpoint job that follows saves computing it twice.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = source.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(*order)
+        # monotonically_increasing_id is (partition << 33) + position within the partition.
+        tagged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
+            _POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+        )
+        return reliable_checkpoint(tagged)
+    finally:
+        source.unpersist()
 
 
 def _offsets(tagged: DataFrame, weight: Column, name: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Star-schema builders: dim_games, dim_players, fact_sessions and dim_date.
 
-The player dimension is one grouped aggregate over the event log with
-conditional aggregates (sessions, purchases and quits in the same pass), so
-the log is shuffled once by player.  The session fact is keyed and then
+The player dimension is a two-level aggregate over the event log with
+conditional aggregates (sessions, purchases and quits in the same pass);
+the first level is a hash aggregate over the whole log.  The session fact is keyed and then
 looks players up by id (a shuffle join that AQE splits when one player is
 hot) and games by exact title (a broadcast of the catalog after a size
 check).
@@ -110,52 +110,78 @@ DIM_PLAYERS_COLUMNS = [
 _MONEY = "decimal(38,12)"
 
 
-def _earliest_non_null(col: str, session: Column) -> Column:
-    """Value at the earliest session timestamp among non-null values, ties to the lowest value."""
-    candidate = F.when(session & F.col(col).isNotNull(), F.struct(F.col("timestamp"), F.col(col).alias("v")))
-    return F.min(candidate)["v"]
+def _favorite(items: Column, field: str) -> Column:
+    """Most frequent non-null ``field`` over (value, session count) items, ties to the lowest value."""
+    known = F.filter(items, lambda x: x[field].isNotNull())
+    values = F.array_distinct(F.transform(known, lambda x: x[field]))
+    totals = F.transform(
+        values,
+        lambda v: F.struct(
+            (-F.aggregate(F.filter(known, lambda x: x[field] == v), F.lit(0).cast("long"), lambda a, x: a + x["n"])).alias("k"),
+            v.alias("v"),
+        ),
+    )
+    return F.array_min(totals)["v"]
+
+
+def _earliest(items: Column, field: str) -> Column:
+    """Non-null ``field`` at the earliest session, ties to the lowest value."""
+    known = F.filter(items, lambda x: x[field].isNotNull())
+    return F.array_min(F.transform(known, lambda x: F.struct(x["lo"].alias("t"), x[field].alias("v"))))["v"]
 
 
 def player_profiles(events: DataFrame) -> DataFrame:
     """Lifetime profile per non-null player_id with a session, without the surrogate key.
 
-    One aggregation pass: session totals, favourites, first region and type,
-    purchase totals and the churn flag are conditional aggregates of the same
-    group, so the log is shuffled once and partially aggregated map-side.
+    Two aggregation levels.  The first groups the whole log by player and
+    the (title, platform, region, type) it reported, with numeric buffers
+    only, so it runs as a hash aggregate with map-side combining; even a hot
+    player collapses to a few rows per task.  The second merges those few
+    rows per player and picks favourites and first values from them.
     """
     session = is_session()
     duration = F.when(session, F.col("session_duration_mins"))
-    agg = (
+    purchase = F.col("event_type") == PURCHASE
+    combos = (
         events.filter(F.col("player_id").isNotNull())
-        .groupBy("player_id")
+        .groupBy("player_id", "game", "platform", "region", "player_type")
         .agg(
-            F.count_if(session).alias("total_sessions"),
-            F.sum(duration).alias("_play_sum"),
-            F.avg(duration).alias("_play_avg"),
-            F.min(F.when(session, F.col("timestamp"))).alias("first_seen"),
-            F.max(F.when(session, F.col("timestamp"))).alias("last_seen"),
-            F.mode(F.when(session, F.col("game")), True).alias("favorite_game"),
-            F.mode(F.when(session, F.col("platform")), True).alias("favorite_platform"),
-            _earliest_non_null("region", session).alias("region"),
-            _earliest_non_null("player_type", session).alias("player_type"),
-            F.count_if(F.col("event_type") == PURCHASE).alias("total_purchases"),
-            F.sum(F.when(F.col("event_type") == PURCHASE, F.col("amount_usd").cast(_MONEY))).alias("_spent"),
-            F.bool_or(F.col("event_type") == QUIT).alias("is_churned"),
+            F.count_if(session).alias("n"),
+            F.sum(duration).alias("sum_mins"),
+            F.count(duration).alias("n_mins"),
+            F.min(F.when(session, F.col("timestamp"))).alias("lo"),
+            F.max(F.when(session, F.col("timestamp"))).alias("hi"),
+            F.count_if(purchase).alias("purchases"),
+            F.sum(F.when(purchase, F.col("amount_usd").cast(_MONEY))).alias("spent"),
+            F.bool_or(F.col("event_type") == QUIT).alias("quit"),
         )
-        .filter(F.col("total_sessions") > 0)
     )
+    per_player = combos.groupBy("player_id").agg(
+        F.sum("n").alias("total_sessions"),
+        F.sum("sum_mins").alias("_play_sum"),
+        F.sum("n_mins").alias("_play_n"),
+        F.min("lo").alias("first_seen"),
+        F.max("hi").alias("last_seen"),
+        F.sum("purchases").alias("total_purchases"),
+        F.sum("spent").alias("_spent"),
+        F.bool_or("quit").alias("is_churned"),
+        F.collect_list(F.when(F.col("n") > 0, F.struct("game", "platform", "region", "player_type", "n", "lo"))).alias(
+            "_items"
+        ),
+    ).filter(F.col("total_sessions") > 0)
+    items = F.col("_items")
     play = F.coalesce(F.col("_play_sum"), F.lit(0.0)).cast("double")
-    return agg.select(
+    return per_player.select(
         "player_id",
         F.col("total_sessions").cast("bigint").alias("total_sessions"),
         play.alias("total_playtime_mins"),
-        round_half_even(F.col("_play_avg"), 1).alias("avg_session_mins"),
+        round_half_even(F.try_divide(F.col("_play_sum"), F.col("_play_n")), 1).alias("avg_session_mins"),
         "first_seen",
         "last_seen",
-        "favorite_game",
-        "favorite_platform",
-        "region",
-        "player_type",
+        _favorite(items, "game").alias("favorite_game"),
+        _favorite(items, "platform").alias("favorite_platform"),
+        _earliest(items, "region").alias("region"),
+        _earliest(items, "player_type").alias("player_type"),
         F.col("total_purchases").cast("bigint").alias("total_purchases"),
         F.bround(F.coalesce(F.col("_spent"), F.lit(0).cast(_MONEY)), 2).cast("double").alias("total_spent_usd"),
         F.coalesce(F.col("is_churned"), F.lit(False)).alias("is_churned"),
