@@ -19,6 +19,7 @@ from questline.session import reliable_checkpoint
 
 _PART = "_ql_part"
 _POS = "_ql_pos"
+_TIE = "_ql_tie"
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -30,14 +31,18 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     # The range partitioner samples its input in a job of its own; keeping the
     # input for the checkpoint job that follows saves computing it twice.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    # Rows equal on the whole order (repeated copies) are interchangeable; the
+    # scan position breaks their ties so that even a group of copies holding a
+    # large share of the rows spreads over several range partitions.
+    source = df.withColumn(_TIE, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    order = [*order, F.col(_TIE).asc()]
     try:
         ranged = source.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(*order)
         # monotonically_increasing_id is (partition << 33) + position within the partition.
         tagged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
             _POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
         )
-        return reliable_checkpoint(tagged)
+        return reliable_checkpoint(tagged.drop(_TIE))
     finally:
         source.unpersist()
 

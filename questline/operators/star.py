@@ -110,24 +110,20 @@ DIM_PLAYERS_COLUMNS = [
 _MONEY = "decimal(38,12)"
 
 
-def _favorite(items: Column, field: str) -> Column:
-    """Most frequent non-null ``field`` over (value, session count) items, ties to the lowest value."""
-    known = F.filter(items, lambda x: x[field].isNotNull())
-    values = F.array_distinct(F.transform(known, lambda x: x[field]))
-    totals = F.transform(
-        values,
-        lambda v: F.struct(
-            (-F.aggregate(F.filter(known, lambda x: x[field] == v), F.lit(0).cast("long"), lambda a, x: a + x["n"])).alias("k"),
-            v.alias("v"),
-        ),
+def _favorite(combos: DataFrame, field: str) -> DataFrame:
+    """Per player, the non-null ``field`` with the most sessions, ties to the lowest value."""
+    totals = combos.filter(F.col(field).isNotNull() & (F.col("n") > 0)).groupBy("player_id", field).agg(
+        F.sum("n").alias("_total")
     )
-    return F.array_min(totals)["v"]
+    pick = F.min(F.struct((-F.col("_total")).alias("k"), F.col(field).alias("v")))["v"]
+    return totals.groupBy("player_id").agg(pick.alias(f"_{field}"))
 
 
-def _earliest(items: Column, field: str) -> Column:
-    """Non-null ``field`` at the earliest session, ties to the lowest value."""
-    known = F.filter(items, lambda x: x[field].isNotNull())
-    return F.array_min(F.transform(known, lambda x: F.struct(x["lo"].alias("t"), x[field].alias("v"))))["v"]
+def _earliest(combos: DataFrame, field: str) -> DataFrame:
+    """Per player, the non-null ``field`` at the earliest session, ties to the lowest value."""
+    known = combos.filter(F.col(field).isNotNull() & (F.col("n") > 0))
+    pick = F.min(F.struct(F.col("lo").alias("t"), F.col(field).alias("v")))["v"]
+    return known.groupBy("player_id").agg(pick.alias(f"_{field}"))
 
 
 def player_profiles(events: DataFrame) -> DataFrame:
@@ -136,8 +132,11 @@ def player_profiles(events: DataFrame) -> DataFrame:
     Two aggregation levels.  The first groups the whole log by player and
     the (title, platform, region, type) it reported, with numeric buffers
     only, so it runs as a hash aggregate with map-side combining; even a hot
-    player collapses to a few rows per task.  The second merges those few
-    rows per player and picks favourites and first values from them.
+    player collapses to a few rows per task.  The second level works on
+    those rows: totals per player, and favourites and first values from
+    per-(player, value) aggregates.  All branches share the first level's
+    shuffle and are joined on player_id, which they are all partitioned by.
+    No per-player list is ever collected.
     """
     session = is_session()
     duration = F.when(session, F.col("session_duration_mins"))
@@ -156,7 +155,7 @@ def player_profiles(events: DataFrame) -> DataFrame:
             F.bool_or(F.col("event_type") == QUIT).alias("quit"),
         )
     )
-    per_player = combos.groupBy("player_id").agg(
+    totals = combos.groupBy("player_id").agg(
         F.sum("n").alias("total_sessions"),
         F.sum("sum_mins").alias("_play_sum"),
         F.sum("n_mins").alias("_play_n"),
@@ -165,23 +164,27 @@ def player_profiles(events: DataFrame) -> DataFrame:
         F.sum("purchases").alias("total_purchases"),
         F.sum("spent").alias("_spent"),
         F.bool_or("quit").alias("is_churned"),
-        F.collect_list(F.when(F.col("n") > 0, F.struct("game", "platform", "region", "player_type", "n", "lo"))).alias(
-            "_items"
-        ),
     ).filter(F.col("total_sessions") > 0)
-    items = F.col("_items")
+    profile = totals
+    for part in (
+        _favorite(combos, "game"),
+        _favorite(combos, "platform"),
+        _earliest(combos, "region"),
+        _earliest(combos, "player_type"),
+    ):
+        profile = profile.join(part, "player_id", "left")
     play = F.coalesce(F.col("_play_sum"), F.lit(0.0)).cast("double")
-    return per_player.select(
+    return profile.select(
         "player_id",
         F.col("total_sessions").cast("bigint").alias("total_sessions"),
         play.alias("total_playtime_mins"),
         round_half_even(F.try_divide(F.col("_play_sum"), F.col("_play_n")), 1).alias("avg_session_mins"),
         "first_seen",
         "last_seen",
-        _favorite(items, "game").alias("favorite_game"),
-        _favorite(items, "platform").alias("favorite_platform"),
-        _earliest(items, "region").alias("region"),
-        _earliest(items, "player_type").alias("player_type"),
+        F.col("_game").alias("favorite_game"),
+        F.col("_platform").alias("favorite_platform"),
+        F.col("_region").alias("region"),
+        F.col("_player_type").alias("player_type"),
         F.col("total_purchases").cast("bigint").alias("total_purchases"),
         F.bround(F.coalesce(F.col("_spent"), F.lit(0).cast(_MONEY)), 2).cast("double").alias("total_spent_usd"),
         F.coalesce(F.col("is_churned"), F.lit(False)).alias("is_churned"),
