@@ -126,24 +126,23 @@ def _earliest(combos: DataFrame, field: str) -> DataFrame:
     return known.groupBy("player_id").agg(pick.alias(f"_{field}"))
 
 
-def player_profiles(events: DataFrame) -> DataFrame:
-    """Lifetime profile per non-null player_id with a session, without the surrogate key.
+COMBO_KEYS = ["player_id", "game", "platform", "region", "player_type"]
+
 
-    Two aggregation levels.  The first groups the whole log by player and
-    the (title, platform, region, type) it reported, with numeric buffers
-    only, so it runs as a hash aggregate with map-side combining; even a hot
-    player collapses to a few rows per task.  The second level works on
-    those rows: totals per player, and favourites and first values from
-    per-(player, value) aggregates.  All branches share the first level's
-    shuffle and are joined on player_id, which they are all partitioned by.
-    No per-player list is ever collected.
+def player_combos(events: DataFrame) -> DataFrame:
+    """First aggregation level: per player and reported (title, platform, region, type).
+
+    Numeric buffers only, so it runs as a hash aggregate with map-side
+    combining; even a hot player collapses to a few rows per task.  The
+    buffers merge by sum, min, max and or, so combos of different slices of
+    the log can be combined again with ``merge_combos``.
     """
     session = is_session()
     duration = F.when(session, F.col("session_duration_mins"))
     purchase = F.col("event_type") == PURCHASE
-    combos = (
+    return (
         events.filter(F.col("player_id").isNotNull())
-        .groupBy("player_id", "game", "platform", "region", "player_type")
+        .groupBy(*COMBO_KEYS)
         .agg(
             F.count_if(session).alias("n"),
             F.sum(duration).alias("sum_mins"),
@@ -155,6 +154,30 @@ def player_profiles(events: DataFrame) -> DataFrame:
             F.bool_or(F.col("event_type") == QUIT).alias("quit"),
         )
     )
+
+
+def merge_combos(combos: DataFrame) -> DataFrame:
+    """Combine combo rows of the same key (for example, from several slices of the log)."""
+    return combos.groupBy(*COMBO_KEYS).agg(
+        F.sum("n").alias("n"),
+        F.sum("sum_mins").alias("sum_mins"),
+        F.sum("n_mins").alias("n_mins"),
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
+        F.sum("purchases").alias("purchases"),
+        F.sum("spent").alias("spent"),
+        F.bool_or("quit").alias("quit"),
+    )
+
+
+def profiles_from_combos(combos: DataFrame) -> DataFrame:
+    """Second aggregation level: the lifetime profile of every player with a session.
+
+    Totals per player, and favourites and first values from
+    per-(player, value) aggregates.  All branches read the same combos and
+    are joined on player_id, which they are all partitioned by.  No
+    per-player list is ever collected.
+    """
     totals = combos.groupBy("player_id").agg(
         F.sum("n").alias("total_sessions"),
         F.sum("sum_mins").alias("_play_sum"),
@@ -193,6 +216,15 @@ def player_profiles(events: DataFrame) -> DataFrame:
     )
 
 
+def player_profiles(events: DataFrame) -> DataFrame:
+    """Lifetime profile per non-null player_id with a session, without the surrogate key.
+
+    Two aggregation levels (``player_combos`` then ``profiles_from_combos``);
+    the first is a hash aggregate over the whole log.
+    """
+    return profiles_from_combos(player_combos(events))
+
+
 def dim_players(events: DataFrame) -> DataFrame:
     """Player dimension: ``player_profiles`` keyed 1..N by player_id."""
     keyed = with_dense_key(player_profiles(events), [F.col("player_id").asc()], "player_key")

@@ -1,12 +1,12 @@
 """Refreshing a written star schema with newly arrived events.
 
-A full rebuild rereads the whole log.  Instead, the warehouse keeps
-mergeable per-player partials (counts, sums, earliest and latest times,
-the first non-null region and type, purchase totals, the churn flag) and
-per-(player, title) and per-(player, platform) session counts.  A refresh
-aggregates only the new events, merges them into those tables (a join on
-player_id of two aggregates, never of raw rows) and rebuilds the player
-dimension from the merged partials.  New sessions are appended to the fact
+A full rebuild rereads the whole log.  Instead, the warehouse keeps the
+first aggregation level of the player dimension: per player and reported
+(title, platform, region, type), counts, sums, earliest and latest times,
+purchase totals and the churn flag, all mergeable.  A refresh aggregates
+only the new events to that level, merges them in (a grouped aggregate of
+two aggregates, never of raw rows) and rebuilds the player dimension from
+the merged table.  New sessions are appended to the fact
 as a new part; existing surrogate keys never change, new players and
 sessions get keys after the current maximum, in the same order a full
 build uses.
@@ -14,121 +14,30 @@ build uses.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questline.functions import round_half_even
 from questline.operators import star
 from questline.operators.keys import with_dense_key
 from questline.operators.util import asc_last, broadcast_if_small
 from questline.schemas import PLAYER_EVENTS
 from questline.sources.store import TableStore
 
-_MONEY = "decimal(38,12)"
-PARTIAL_TABLES = ["player_partials", "player_game_counts", "player_platform_counts"]
+PARTIAL_TABLES = ["player_combos"]
 
 
 def player_partials(events: DataFrame) -> dict[str, DataFrame]:
-    """Mergeable aggregates per player (all players with any event) and per (player, value)."""
-    session = star.is_session()
-    duration = F.when(session, F.col("session_duration_mins"))
-
-    def earliest(col: str) -> Column:
-        return F.min(F.when(session & F.col(col).isNotNull(), F.struct(F.col("timestamp"), F.col(col).alias("v"))))
-
-    known = events.filter(F.col("player_id").isNotNull())
-    partials = known.groupBy("player_id").agg(
-        F.count_if(session).alias("sessions"),
-        F.sum(duration).alias("sum_mins"),
-        F.count(duration).alias("n_mins"),
-        F.min(F.when(session, F.col("timestamp"))).alias("first_seen"),
-        F.max(F.when(session, F.col("timestamp"))).alias("last_seen"),
-        earliest("region").alias("region_at"),
-        earliest("player_type").alias("type_at"),
-        F.count_if(F.col("event_type") == star.PURCHASE).alias("purchases"),
-        F.sum(F.when(F.col("event_type") == star.PURCHASE, F.col("amount_usd").cast(_MONEY))).alias("spent"),
-        F.bool_or(F.col("event_type") == star.QUIT).alias("churned"),
-    )
-    sessions = known.filter(session)
-    games = sessions.filter(F.col("game").isNotNull()).groupBy("player_id", F.col("game").alias("value")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    platforms = sessions.filter(F.col("platform").isNotNull()).groupBy(
-        "player_id", F.col("platform").alias("value")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    return {"player_partials": partials, "player_game_counts": games, "player_platform_counts": platforms}
-
-
-def _least(a: Column, b: Column) -> Column:
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(F.least(a, b))
-
-
-def _greatest(a: Column, b: Column) -> Column:
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(F.greatest(a, b))
+    """Mergeable per-(player, title, platform, region, type) aggregates of a slice of the log."""
+    return {"player_combos": star.player_combos(events)}
 
 
 def merge_partials(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    o, n = old["player_partials"].alias("o"), new["player_partials"].alias("n")
-    joined = o.join(n, F.col("o.player_id") == F.col("n.player_id"), "full_outer")
-
-    def add(c: str) -> Column:
-        return F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0))
-
-    def add_nullable(c: str) -> Column:
-        return F.when(F.col(f"o.{c}").isNull(), F.col(f"n.{c}")).when(F.col(f"n.{c}").isNull(), F.col(f"o.{c}")).otherwise(
-            F.col(f"o.{c}") + F.col(f"n.{c}")
-        )
-
-    merged = joined.select(
-        F.coalesce(F.col("o.player_id"), F.col("n.player_id")).alias("player_id"),
-        add("sessions").alias("sessions"),
-        add_nullable("sum_mins").alias("sum_mins"),
-        add("n_mins").alias("n_mins"),
-        _least(F.col("o.first_seen"), F.col("n.first_seen")).alias("first_seen"),
-        _greatest(F.col("o.last_seen"), F.col("n.last_seen")).alias("last_seen"),
-        _least(F.col("o.region_at"), F.col("n.region_at")).alias("region_at"),
-        _least(F.col("o.type_at"), F.col("n.type_at")).alias("type_at"),
-        add("purchases").alias("purchases"),
-        add_nullable("spent").alias("spent"),
-        (F.coalesce(F.col("o.churned"), F.lit(False)) | F.coalesce(F.col("n.churned"), F.lit(False))).alias("churned"),
-    )
-    counts = {
-        name: old[name].unionByName(new[name]).groupBy("player_id", "value").agg(F.sum("n").alias("n"))
-        for name in ("player_game_counts", "player_platform_counts")
-    }
-    return {"player_partials": merged, **counts}
-
-
-def _favorite(counts: DataFrame, name: str) -> DataFrame:
-    """Most frequent value per player, ties to the lowest."""
-    return counts.groupBy("player_id").agg(
-        F.min_by(F.col("value"), F.struct((-F.col("n")).alias("n"), F.col("value").alias("v"))).alias(name)
-    )
+    """Old and new combinations merged by key (sums, earliest and latest times, churn flag)."""
+    return {"player_combos": star.merge_combos(old["player_combos"].unionByName(new["player_combos"]))}
 
 
 def profiles_from_partials(parts: dict[str, DataFrame]) -> DataFrame:
-    p = parts["player_partials"].filter(F.col("sessions") > 0)
-    with_fav = p.join(_favorite(parts["player_game_counts"], "favorite_game"), "player_id", "left").join(
-        _favorite(parts["player_platform_counts"], "favorite_platform"), "player_id", "left"
-    )
-    play = F.coalesce(F.col("sum_mins"), F.lit(0.0)).cast("double")
-    return with_fav.select(
-        "player_id",
-        F.col("sessions").cast("bigint").alias("total_sessions"),
-        play.alias("total_playtime_mins"),
-        round_half_even(F.try_divide(F.col("sum_mins"), F.col("n_mins")), 1).alias("avg_session_mins"),
-        "first_seen",
-        "last_seen",
-        "favorite_game",
-        "favorite_platform",
-        F.col("region_at.v").alias("region"),
-        F.col("type_at.v").alias("player_type"),
-        F.col("purchases").cast("bigint").alias("total_purchases"),
-        F.bround(F.coalesce(F.col("spent"), F.lit(0).cast(_MONEY)), 2).cast("double").alias("total_spent_usd"),
-        F.col("churned").alias("is_churned"),
-        round_half_even(play / 60.0, 1).alias("total_playtime_hrs"),
-        (F.expr("timestampdiff(DAY, first_seen, last_seen)") + F.lit(1)).cast("bigint").alias("days_active"),
-    )
+    return star.profiles_from_combos(parts["player_combos"])
 
 
 def _max_key(df: DataFrame, key: str) -> int:
