@@ -9,11 +9,11 @@ driver, and that only when the result is shown.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questline.functions import round_half_even, seeded_hash, student_t_two_sided_p
-from questline.operators.keys import with_dense_key
+from questline.operators.keys import with_dense_key, with_running_total
 
 CONTROL = "control"
 TREATMENT = "treatment"
@@ -47,22 +47,24 @@ def arm_sessions(fact: DataFrame, arms: DataFrame, metric: str = "duration_mins"
 def _exact_median(values: DataFrame) -> DataFrame:
     """Exact median per group from a histogram of values.
 
-    Values are counted per (group, value) with map-side combining, so a task
-    sees one row per distinct value, not per session (durations are whole
-    minutes).  A running count over the histogram finds the middle ranks.
+    Values are counted per (group, value) with map-side combining, so only
+    distinct values move (durations are whole minutes).  A distributed
+    running count over the histogram (range-partitioned, never one task per
+    group) places each value's ranks; the middle ranks pick the median.
     """
     hist = values.groupBy("group", "value").agg(F.count(F.lit(1)).alias("_c"))
-    by_value = Window.partitionBy("group").orderBy("value")
-    cum = hist.withColumn("_cum", F.sum("_c").over(by_value.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
-        "_n", F.sum("_c").over(Window.partitionBy("group"))
-    )
+    ranked = with_running_total(hist, [F.col("group").asc(), F.col("value").asc()], "_c", "_before_all")
+    sizes = hist.groupBy("group").agg(F.sum("_c").alias("_n"))
+    starts = ranked.groupBy("group").agg(F.min("_before_all").alias("_group_start"))
+    placed = ranked.join(F.broadcast(sizes), "group").join(F.broadcast(starts), "group")
+    start = F.col("_before_all") - F.col("_group_start")
+    end = start + F.col("_c")
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
-    start = F.col("_cum") - F.col("_c")
-    return cum.groupBy("group").agg(
+    return placed.groupBy("group").agg(
         (
-            (F.min(F.when((start < lo) & (F.col("_cum") >= lo), F.col("value")))
-             + F.min(F.when((start < hi) & (F.col("_cum") >= hi), F.col("value"))))
+            (F.min(F.when((start < lo) & (end >= lo), F.col("value")))
+             + F.min(F.when((start < hi) & (end >= hi), F.col("value"))))
             / 2.0
         ).alias("median")
     )
