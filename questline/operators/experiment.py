@@ -93,14 +93,10 @@ def _arm(group: str, col: Column) -> Column:
     return F.when(F.col("group") == F.lit(group), col)
 
 
-def ab_test(values: DataFrame, metric: str = "session_duration_mins", alpha: float = 0.05) -> DataFrame:
-    """Two-sided pooled-variance Student test of treatment against control, with Cohen's d.
-
-    NULL statistics, flag and label when an arm has fewer than two values or
-    both arms have zero variance.
-    """
+def arm_moments(values: DataFrame) -> DataFrame:
+    """One row of per-arm count, mean and sample variance (one global aggregate)."""
     value = F.col("value")
-    m = values.agg(
+    return values.agg(
         F.count(_arm(CONTROL, value)).alias("n_c"),
         F.count(_arm(TREATMENT, value)).alias("n_t"),
         F.avg(_arm(CONTROL, value)).alias("m_c"),
@@ -108,13 +104,22 @@ def ab_test(values: DataFrame, metric: str = "session_duration_mins", alpha: flo
         F.var_samp(_arm(CONTROL, value)).alias("v_c"),
         F.var_samp(_arm(TREATMENT, value)).alias("v_t"),
     )
+
+
+def t_test(moments: DataFrame, metric: str, alpha: float = 0.05) -> DataFrame:
+    """Two-sided pooled-variance Student test of treatment against control, with Cohen's d.
+
+    ``moments`` has one row of n_c, m_c, v_c, n_t, m_t, v_t.  NULL
+    statistics, flag and label when an arm has fewer than two values or both
+    arms have zero variance.
+    """
     n_c, n_t, m_c, m_t, v_c, v_t = (F.col(c) for c in ("n_c", "n_t", "m_c", "m_t", "v_c", "v_t"))
     dof = n_c + n_t - 2
     pooled = ((n_c - 1) * v_c + (n_t - 1) * v_t) / dof
     valid = (n_c >= 2) & (n_t >= 2) & ((v_c > 0) | (v_t > 0))
     t = F.when(valid, (m_t - m_c) / F.sqrt(pooled * (F.lit(1.0) / n_c + F.lit(1.0) / n_t)))
     d = F.when(valid, (m_t - m_c) / F.sqrt((v_c + v_t) / 2.0))
-    stats = m.select(
+    stats = moments.select(
         "*",
         t.alias("_t"),
         student_t_two_sided_p(t, F.when(valid, dof)).alias("_p"),
@@ -141,6 +146,11 @@ def ab_test(values: DataFrame, metric: str = "session_duration_mins", alpha: flo
     )
 
 
+def ab_test(values: DataFrame, metric: str = "session_duration_mins", alpha: float = 0.05) -> DataFrame:
+    """The pooled t-test on (group, value) rows: moments, then ``t_test``."""
+    return t_test(arm_moments(values), metric, alpha)
+
+
 def per_player_values(values: DataFrame) -> DataFrame:
     """Each player's mean value, keeping its arm: the unit of randomisation."""
     return values.groupBy("player_key", "group").agg(F.avg("value").alias("value"))

@@ -54,3 +54,14 @@ def test_exact_median_interpolates_even_counts(spark):
     )
     got = {r["group"]: r["median"] for r in experiment.ab_groups(values).collect()}
     assert got == {"control": 2.5, "treatment": 5.0}
+
+
+def test_known_moments_give_known_statistics(spark):
+    # Per-arm (count, mean, variance) of a published run; variances are the squared sample deviations.
+    moments = spark.createDataFrame(
+        [(7009, 7108, 135.511913, 156.775070, 77.381628**2, 85.883288**2)],
+        "n_c bigint, n_t bigint, m_c double, m_t double, v_c double, v_t double",
+    )
+    row = experiment.t_test(moments, "session_duration_mins").first()
+    assert row["lift_pct"] == 15.69 and row["t_statistic"] == 15.4472 and row["p_value"] == 0.0
+    assert row["cohens_d"] == 0.2601 and row["effect_size_label"] == "small" and row["statistically_significant"]
