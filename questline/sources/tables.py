@@ -9,6 +9,10 @@ from pyspark.sql.types import StructType
 from questline import schemas
 
 
+# CSV dialect: a header line, quotes doubled inside quoted fields (RFC 4180), line breaks allowed in quotes.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"'}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a named table lives inside a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -40,7 +44,7 @@ def read_declared(
     """
     required = [f.name for f in schema.fields] if required is None else required
     if fmt == "csv":
-        header = spark.read.option("header", True).csv(path).columns
+        header = spark.read.options(**CSV_OPTIONS).csv(path).columns
         missing = [c for c in required if c not in header]
         if missing:
             raise ValueError(f"{path} lacks required columns {missing}")
@@ -49,7 +53,7 @@ def read_declared(
         if any(f is None for f in file_schema.fields):
             extra = [c for c in header if c not in schema.names]
             raise ValueError(f"{path} has undeclared columns {extra}")
-        df = spark.read.schema(file_schema).option("header", True).option("multiLine", True).csv(path)
+        df = spark.read.schema(file_schema).options(**CSV_OPTIONS).csv(path)
         return _conform(df, schema) if optional else df.select(schema.names)
     found = spark.read.format(fmt).load(path).columns
     missing = [c for c in required if c not in found]
