@@ -48,10 +48,21 @@ def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataF
 
 
 def _offsets(tagged: DataFrame, weight: Column, name: str) -> DataFrame:
-    """Exclusive running total of ``weight`` over partitions, one row per partition."""
-    per_part = tagged.groupBy(_PART).agg(F.sum(weight).alias("_ql_w"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    return per_part.select(_PART, F.coalesce(F.sum("_ql_w").over(before), F.lit(0)).alias(name))
+    """Exclusive running total of ``weight`` over partitions, one row per partition.
+
+    The per-partition totals are collected once (their number is the
+    partition count, not the row count) and come back as a small local table,
+    so every later use of the keyed rows joins a constant instead of
+    recomputing the totals.
+    """
+    totals = sorted(
+        (r[_PART], int(r["_ql_w"] or 0)) for r in tagged.groupBy(_PART).agg(F.sum(weight).alias("_ql_w")).collect()
+    )
+    rows, running = [], 0
+    for part, total in totals:
+        rows.append((part, running))
+        running += total
+    return tagged.sparkSession.createDataFrame(rows, f"{_PART} int, {name} long")
 
 
 def with_dense_key(df: DataFrame, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from questline import schemas
 from questline.operators import star
+from questline.plans.concurrent import run_all
 from questline.sources import tables
 from questline.sources.responses import parse_game_metadata, parse_store_stats
 
@@ -60,14 +61,26 @@ class Star:
     def dim_players(self) -> DataFrame:
         return star.dim_players(self.inputs.events)
 
+    def both_dimensions(self) -> tuple[DataFrame, DataFrame]:
+        """Build the game and player dimensions at once.
+
+        Both start with small eager jobs (size checks, key numbering) that
+        leave most executors idle; submitted from two threads, Spark runs
+        them side by side.
+        """
+        built = run_all({"games": lambda: self.dim_games, "players": lambda: self.dim_players})
+        return built["games"], built["players"]
+
     @cached_property
     def fact_sessions(self) -> DataFrame:
-        return star.fact_sessions(self.inputs.events, self.dim_players, self.dim_games)
+        games, players = self.both_dimensions()
+        return star.fact_sessions(self.inputs.events, players, games)
 
     @cached_property
     def sessions_by_key(self) -> DataFrame:
         """The fact without session_key, for aggregates that never read it."""
-        return star.fact_sessions(self.inputs.events, self.dim_players, self.dim_games, with_session_key=False)
+        games, players = self.both_dimensions()
+        return star.fact_sessions(self.inputs.events, players, games, with_session_key=False)
 
     @cached_property
     def player_sessions(self) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from questline import schemas
 from questline.operators import churn, engagement, experiment, reports, segments, star
+from questline.plans.concurrent import run_all
 from questline.sources import tables
 from questline.sources.responses import parse_game_metadata, parse_store_stats
 from questline.sources.store import TableStore
@@ -35,8 +36,8 @@ RAW_TABLES = ["events", "game_metadata", "store_stats"]
 
 
 def _write_all(store: TableStore, frames: dict[str, DataFrame], partitions: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
-    for name, df in frames.items():
-        store.write(name, df, (partitions or {}).get(name, ()))
+    """Write independent tables side by side; each is committed on its own."""
+    run_all({name: (lambda n=name, d=df: store.write(n, d, (partitions or {}).get(n, ()))) for name, df in frames.items()})
     return store.counts(list(frames))
 
 
@@ -75,8 +76,8 @@ def _non_empty_or(table: DataFrame, fallback: DataFrame, schema) -> DataFrame:
 
 
 def build_star(events: DataFrame, metadata: DataFrame, stats: DataFrame) -> dict[str, DataFrame]:
-    games = star.dim_games(metadata, stats)
-    players = star.dim_players(events)
+    dims = run_all({"games": lambda: star.dim_games(metadata, stats), "players": lambda: star.dim_players(events)})
+    games, players = dims["games"], dims["players"]
     return {
         "dim_games": games,
         "dim_players": players,
@@ -123,16 +124,32 @@ def transform_stage(
 
 
 def analysis_results(s: StarTables, seed: int = 42) -> dict[str, DataFrame]:
-    """The fourteen analysis tables from a star schema; the four parts are independent."""
+    """The fourteen analysis tables from a star schema.
+
+    The four parts are independent; their eager steps (the experiment draw,
+    the churn split and fit, the k-means runs) are submitted together.  The
+    segment assignment reuses the elbow curve's k = 4 solution, which is the
+    same best-of-starts fit.
+    """
     fact, games, players = s.fact_sessions, s.dim_games, s.dim_players
-    arms = experiment.ab_assign(fact, seed)
-    values = experiment.arm_sessions(fact, arms)
     features = churn.churn_features(players)
-    split = churn.stratified_split(features, seed=seed)
-    model = churn.fit_churn_model(features, split)
-    test_scores = churn.scored(churn.test_rows(features, split), model)
     scaled = segments.segment_features(players)
-    clusters, _ = segments.segment_fit(scaled, seed=seed)
+
+    def churn_part():
+        split = churn.stratified_split(features, seed=seed)
+        return split, churn.fit_churn_model(features, split)
+
+    eager = run_all(
+        {
+            "arms": lambda: experiment.ab_assign(fact, seed),
+            "churn": churn_part,
+            "segments": lambda: segments.fit_segmentations(scaled, list(segments.ELBOW_KS), 10, seed),
+        }
+    )
+    values = experiment.arm_sessions(fact, eager["arms"])
+    split, model = eager["churn"]
+    test_scores = churn.scored(churn.test_rows(features, split), model)
+    clusters = segments.assign(scaled, eager["segments"][4])
     return {
         "daily_active": engagement.daily_active(fact),
         "game_engagement": engagement.game_engagement(fact, games),
@@ -145,7 +162,7 @@ def analysis_results(s: StarTables, seed: int = 42) -> dict[str, DataFrame]:
         "churn_importance": churn.churn_importance(model.coefficient_frame(fact.sparkSession)),
         "churn_scores": churn.churn_scores(players, model),
         "churn_metrics": churn.churn_metrics(test_scores, model.n_train, model.n_test),
-        "segment_elbow": segments.segment_elbow(scaled, seed=seed),
+        "segment_elbow": segments.elbow_frame(scaled, eager["segments"]),
         "segment_profiles": segments.segment_profiles(players, clusters),
         "segment_players": segments.segment_players(
             players, clusters, segments.label_segments(segments.segment_profiles_raw(players, clusters))
@@ -199,8 +216,7 @@ def report_stage(spark: SparkSession, results_root: str, warehouse_root: str, ra
 def export_csv(frames: dict[str, DataFrame], export_root: str) -> DataFrame:
     """Write each table as a CSV folder with a header line; returns data lines written per table."""
     store = TableStore(frames[next(iter(frames))].sparkSession, export_root)
-    for name, df in frames.items():
-        store.write(name, df, fmt="csv")
+    run_all({name: (lambda n=name, d=df: store.write(n, d, fmt="csv")) for name, df in frames.items()})
     return store.counts(list(frames))
 
 
