@@ -25,6 +25,7 @@ SESSION_COLUMNS = [
 ]
 # How long after its first copy an event's identity is remembered.
 DEDUPE_HORIZON = "1 day"
+_ARRIVAL_DAY = "arrival_day"
 
 
 def event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -114,14 +115,15 @@ def start_daily_active(
         F.sum("session_duration_mins").alias("sum_mins"),
         F.count("session_duration_mins").alias("n_mins"),
     )
-    pair_log = UpsertLog(spark, f"{output}/pairs", ("date", "player_id"))
+    pair_log = UpsertLog(spark, f"{output}/pairs", ("date", "player_id"), partition_by=("date",))
     daily_log = UpsertLog(spark, f"{output}/daily", ("date",))
 
     def rebuild_days(batch: DataFrame, batch_id: int) -> None:
         if daily_log.committed(batch_id):
             return
-        touched = batch.select("date").distinct()
-        current = pair_log.read().join(F.broadcast(touched), "date")
+        # Days touched by one batch: a handful, bounded by the calendar, not by the rows.
+        touched = [r["date"] for r in batch.select("date").distinct().collect()]
+        current = pair_log.read(where=F.col("date").isin(touched))
         daily_log.upsert(batch_id, _daily_rows(current))
 
     writer = pairs.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
@@ -227,7 +229,7 @@ def start_dedupe_events(
     the ten identity columns; Parquet statistics skip older files).  The
     append is committed by batch id, so a replayed batch writes nothing.
     """
-    log = UpsertLog(spark, sink_dir, tuple(schemas.EVENT_IDENTITY))
+    log = UpsertLog(spark, sink_dir, tuple(schemas.EVENT_IDENTITY), partition_by=(_ARRIVAL_DAY,))
     identity = schemas.EVENT_IDENTITY
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
@@ -237,15 +239,19 @@ def start_dedupe_events(
         start = firsts.agg(F.min("received_at")).first()[0]
         if start is None:
             return
+        since = F.lit(start) - F.expr(f"INTERVAL {DEDUPE_HORIZON}")
         try:
-            written = log.read_all().filter(F.col("received_at") >= F.lit(start) - F.expr(f"INTERVAL {DEDUPE_HORIZON}"))
+            # The arrival-day partition filter skips folders older than the horizon.
+            recent = (F.col(_ARRIVAL_DAY) >= F.to_date(since)) & (F.col("received_at") >= since)
+            written = log.read_all(where=recent)
         except FileNotFoundError:
             written = None
         if written is not None:
             seen = written.select(*[F.col(c).alias(f"_seen_{c}") for c in identity])
             cond = [firsts[c].eqNullSafe(seen[f"_seen_{c}"]) for c in identity]
             firsts = firsts.join(seen, cond, "left_anti")
-        log.upsert(batch_id, firsts.select(*[f.name for f in schemas.PLAYER_EVENTS.fields]))
+        columns = [f.name for f in schemas.PLAYER_EVENTS.fields]
+        log.upsert(batch_id, firsts.select(*columns, F.to_date("received_at").alias(_ARRIVAL_DAY)))
 
     events = event_stream(spark, source_dir, max_files_per_trigger)
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_new)
@@ -253,4 +259,5 @@ def start_dedupe_events(
 
 
 def read_dedupe_events(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return UpsertLog(spark, sink_dir, tuple(schemas.EVENT_IDENTITY)).read_all()
+    log = UpsertLog(spark, sink_dir, tuple(schemas.EVENT_IDENTITY), partition_by=(_ARRIVAL_DAY,))
+    return log.read_all().select(*[f.name for f in schemas.PLAYER_EVENTS.fields])

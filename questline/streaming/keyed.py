@@ -13,8 +13,9 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +28,8 @@ class UpsertLog:
     spark: SparkSession
     root: str
     keys: tuple[str, ...]
+    # Columns each batch folder is partitioned by; filters on them read only matching folders.
+    partition_by: tuple[str, ...] = ()
 
     def _log_path(self) -> str:
         return f"{self.root.rstrip('/')}/_batches"
@@ -45,23 +48,31 @@ class UpsertLog:
         if self.committed(batch_id):
             return
         path = f"{self.root.rstrip('/')}/data/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
+        tagged = rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+        writer = tagged.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(path)
         schema = rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")).schema.json()
         self.spark.createDataFrame([(batch_id, path, schema)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._log_path()
         )
 
-    def read_all(self) -> DataFrame:
+    def read_all(self, where: Column | None = None) -> DataFrame:
         """Every committed row, batch tag dropped (for append-only use)."""
-        return self._rows().drop(_BATCH)
+        return self._rows(where).drop(_BATCH)
 
-    def read(self) -> DataFrame:
-        """Current rows: per key, the row written by the latest batch."""
-        rows = self._rows()
+    def read(self, where: Column | None = None) -> DataFrame:
+        """Current rows: per key, the row written by the latest batch.
+
+        ``where`` should test key columns (or partition columns) only, so
+        that it selects whole keys and, on partition columns, prunes folders.
+        """
+        rows = self._rows(where)
         latest = Window.partitionBy(*[F.col(k) for k in self.keys]).orderBy(F.col(_BATCH).desc())
         return rows.withColumn("_rn", F.row_number().over(latest)).filter(F.col("_rn") == 1).drop("_rn", _BATCH)
 
-    def _rows(self) -> DataFrame:
+    def _rows(self, where: Column | None = None) -> DataFrame:
         commits = {}
         for r in self._commits():
             commits.setdefault(r["batch_id"], r)  # one folder per batch even if a replay raced
@@ -69,4 +80,8 @@ class UpsertLog:
             raise FileNotFoundError(f"no committed batch under {self.root}")
         first = next(iter(commits.values()))
         schema = StructType.fromJson(json.loads(first["schema_json"]))
-        return self.spark.read.schema(schema).parquet(*[c["path"] for c in commits.values()])
+        parts = []
+        for commit in commits.values():
+            part = self.spark.read.schema(schema).parquet(commit["path"]).select(*schema.names)
+            parts.append(part if where is None else part.filter(where))
+        return reduce(DataFrame.unionByName, parts)
