@@ -282,8 +282,7 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_events(spark, data_dir)
     clean, quarantine = quality.split_events(events)
     store = TableStore(spark, new_work_dir(spark, "validated_events"))
-    store.write("clean_events", clean)
-    store.write("quarantined_events", quarantine)
+    stages.write_tables(store, {"clean_events": clean, "quarantined_events": quarantine})
     return quality.rule_violations(events)
 
 
@@ -316,9 +315,7 @@ def write_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     s = open_star(spark, data_dir)
     built = {"dim_games": s.dim_games, "dim_players": s.dim_players, "fact_sessions": s.fact_sessions, "dim_date": s.dim_date}
     store = TableStore(spark, new_work_dir(spark, "warehouse"))
-    for name, df in built.items():
-        store.write(name, df, ("date",) if name == "fact_sessions" else ())
-    return store.counts(stages.STAR_TABLES)
+    return stages.write_tables(store, built, {"fact_sessions": ("date",)})
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,9 +353,7 @@ def transform_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_root = new_work_dir(spark, "raw")
     inputs = open_star(spark, data_dir).inputs
     raw = TableStore(spark, raw_root)
-    raw.write("events", inputs.events)
-    raw.write("game_metadata", inputs.metadata)
-    raw.write("store_stats", inputs.stats)
+    stages.write_tables(raw, {"events": inputs.events, "game_metadata": inputs.metadata, "store_stats": inputs.stats})
     fallback_metadata = responses.parse_game_metadata(inputs.responses("metadata_responses"))
     fallback_stats = responses.parse_store_stats(inputs.responses("store_responses"))
     counts, _ = stages.transform_stage(

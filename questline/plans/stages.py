@@ -35,7 +35,7 @@ REPORT_TABLES = [
 RAW_TABLES = ["events", "game_metadata", "store_stats"]
 
 
-def _write_all(store: TableStore, frames: dict[str, DataFrame], partitions: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+def write_tables(store: TableStore, frames: dict[str, DataFrame], partitions: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Write independent tables side by side; each is committed on its own."""
     run_all({name: (lambda n=name, d=df: store.write(n, d, (partitions or {}).get(n, ()))) for name, df in frames.items()})
     return store.counts(list(frames))
@@ -53,7 +53,7 @@ def ingest_stage(
         "game_metadata": parse_game_metadata(tables.read_responses(spark, metadata_responses_path)),
         "store_stats": parse_store_stats(tables.read_responses(spark, store_responses_path)),
     }
-    return _write_all(TableStore(spark, raw_root), frames)
+    return write_tables(TableStore(spark, raw_root), frames)
 
 
 # --------------------------------------------------------------- transform
@@ -111,7 +111,7 @@ def transform_stage(
     except FileNotFoundError:
         stats = tables._conform(fallback_stats, schemas.STORE_STATS)
     warehouse = TableStore(spark, warehouse_root)
-    counts = _write_all(warehouse, build_star(events, metadata, stats), {"fact_sessions": ("date",)})
+    counts = write_tables(warehouse, build_star(events, metadata, stats), {"fact_sessions": ("date",)})
     written = StarTables.read(warehouse)
     check = star.warehouse_check(written.fact_sessions)
     warehouse.write("warehouse_check", check)
@@ -173,7 +173,7 @@ def analysis_results(s: StarTables, seed: int = 42) -> dict[str, DataFrame]:
 def analysis_stage(spark: SparkSession, warehouse_root: str, results_root: str) -> DataFrame:
     """Compute the fourteen result tables from the written star schema and write them."""
     results = analysis_results(StarTables.read(TableStore(spark, warehouse_root)))
-    return _write_all(TableStore(spark, results_root), results)
+    return write_tables(TableStore(spark, results_root), results)
 
 
 # ------------------------------------------------------------------ report
@@ -207,7 +207,7 @@ def report_stage(spark: SparkSession, results_root: str, warehouse_root: str, ra
     results = {name: results_store.read(name) for name in ANALYSIS_TABLES}
     star_tables = StarTables.read(TableStore(spark, warehouse_root))
     events = TableStore(spark, raw_root).read("events")
-    return _write_all(TableStore(spark, reports_root), report_results(results, star_tables, events))
+    return write_tables(TableStore(spark, reports_root), report_results(results, star_tables, events))
 
 
 # ---------------------------------------------------------------- full run
