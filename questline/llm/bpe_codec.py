@@ -10,7 +10,6 @@ merged step by step.
 from __future__ import annotations
 
 import hashlib
-import struct
 import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -87,6 +86,7 @@ class Codec:
         self.rules = rules = PairRules.of(table)
         self.find_words = regex.compile(BARE_WORDS).findall
         self.token_of = {i: t for t, i in table.symbols.items()} | {i: t for t, i in table.specials.items()}
+        self.packed = {i: packed_ids([i]) for i in self.token_of}
         made = np.flatnonzero(rules.born >= 0)
         made = made[np.argsort(rules.born[made])]
         # A token may be proposed when merging its own text leads back to it.
@@ -100,6 +100,7 @@ class Codec:
         base = {c + end for c in table.alphabet for end in ("", table.suffix)}
         self.proposed = {t: i for t, i in table.symbols.items() if sound[i] and (rules.born[i] >= 0 or t in base)}
         self.longest = max(map(len, self.proposed))
+        self.held_back = 1 if table.suffix else 0  # the last sign is left for the token with the word-end mark
         self.words: dict[str, tuple[bytes, str]] = {}
         self.ids: dict[str, bytes] = {}
         self.texts: dict[str, str] = {}
@@ -111,11 +112,11 @@ class Codec:
             if n - i <= self.longest and (token := known.get(spelling[i:] + suffix)) is not None:
                 tokens.append(token)
                 break
-            for end in range(min(n - bool(suffix), i + self.longest), i, -1):
-                if (token := known.get(spelling[i:end])) is not None:
-                    tokens.append(token)
-                    i = end
-                    break
+            end = min(n - self.held_back, i + self.longest)
+            while (token := known.get(spelling[i:end])) is None:  # single signs are always known
+                end -= 1
+            tokens.append(token)
+            i = end
         return tokens
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
@@ -136,13 +137,13 @@ class Codec:
         return proposals
 
     def learn(self, pieces: Iterable[str]) -> None:
-        """Encode the pieces not seen before, all together."""
-        known, name = self.words, self.token_of
+        """Encode the normalised pieces not seen before, all together."""
+        known, packed, name = self.words, self.packed, self.token_of
         new = [p for p in pieces if p not in self.ids]
-        split = [self.find_words(_lowered(unicodedata.normalize("NFC", p))) for p in new]
+        split = [self.find_words(p) for p in new]
         words = list({w for ws in split for w in ws if w not in known})
         for word, tokens in zip(words, self.encode_words(words)):
-            known[word] = struct.pack(f"<{len(tokens)}I", *tokens), " ".join([name[t] for t in tokens])
+            known[word] = b"".join([packed[t] for t in tokens]), " ".join([name[t] for t in tokens])
         for piece, ws in zip(new, split):
             if len(ws) == 1:
                 self.ids[piece], self.texts[piece] = known[ws[0]]
@@ -156,7 +157,7 @@ class Codec:
             self.words.clear()
             self.ids.clear()
             self.texts.clear()
-        cut = [[s if i % 2 else BARE_PIECES.findall(s) for i, s in enumerate(self.table.split_specials(t))] for t in texts]
+        cut = [[s if i % 2 else BARE_PIECES.findall(_normalised(s)) for i, s in enumerate(self.table.split_specials(t))] for t in texts]
         self.learn({p for stretches in cut for s in stretches[::2] for p in s})
         for stretches in cut:
             ids, names = [], []
@@ -170,8 +171,9 @@ class Codec:
             yield b"".join(ids), " ".join(names)
 
 
-def _lowered(text: str) -> str:
-    """Lower case letter by letter: the Greek final sigma gets no form of its own."""
+def _normalised(text: str) -> str:
+    """NFC, then lower case letter by letter: the Greek final sigma gets no form of its own."""
+    text = unicodedata.normalize("NFC", text)
     return text.lower() if "Σ" not in text else "".join(map(str.lower, text))
 
 

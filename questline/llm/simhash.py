@@ -98,7 +98,7 @@ def link_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     few = shared.filter(F.col("size") <= PAIRED_BUCKET)
     pairs = few.withColumnRenamed("fingerprint", "a").join(few.select("start", "bits", F.col("fingerprint").alias("b")), ["start", "bits"]).filter("a < b")
     within = [
-        (F.col("start") == i) & reduce(Column.__and__, [_differing(sum(c[:n])) <= n * distance // m for n in range(lead + 1, m)])
+        (F.col("start") == i) & reduce(Column.__and__, [_differing(sum(c[:n])) <= n * distance // m for n in range(lead + 1, m + 1)])
         for i, c in enumerate(chains)
     ]
     near = pairs.filter(reduce(Column.__or__, within)).filter(_differing((1 << BITS) - 1) <= distance).select("a", "b")
