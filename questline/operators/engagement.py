@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from questline.functions import date_label, round_half_even, round_half_up
-from questline.operators.util import broadcast_if_small
 
 # Relative standard deviation of the distinct-count sketch; 5% is five of them.
 SKETCH_RSD = 0.01
 
 
+def _player(fact: DataFrame) -> str:
+    """What tells players apart: the key of a written fact, or the id of rows straight from the log."""
+    return "player_key" if "player_key" in fact.columns else "player_id"
+
+
 def _avg1(col: str) -> F.Column:
     return round_half_up(F.avg(col), 1)
 
@@ -32,7 +36,7 @@ def daily_active(fact: DataFrame) -> DataFrame:
     return (
         fact.groupBy("date")
         .agg(
-            F.count_distinct("player_key").cast("bigint").alias("dau"),
+            F.count_distinct(_player(fact)).cast("bigint").alias("dau"),
             F.count(F.lit(1)).cast("bigint").alias("sessions"),
             _avg1("duration_mins").alias("avg_duration_mins"),
             _hours1("duration_mins").alias("total_hrs"),
@@ -58,10 +62,10 @@ def game_engagement(fact: DataFrame, games: DataFrame) -> DataFrame:
     """Per catalog game with sessions: players, sessions, mean length, hours; most players first.
 
     Sessions are aggregated per game_key before the join, so only one row
-    per game meets the (broadcast) catalog.
+    per game meets the catalog.
     """
-    per_game = _per_game(fact, F.count_distinct("player_key").cast("bigint"))
-    catalog = broadcast_if_small(games.select("game_key", "game_name", "primary_genre", "rawg_rating"))
+    per_game = _per_game(fact, F.count_distinct(_player(fact)).cast("bigint"))
+    catalog = games.select("game_key", "game_name", "primary_genre", "rawg_rating")
     return (
         per_game.join(catalog, "game_key")
         .select(
@@ -79,8 +83,8 @@ def game_engagement(fact: DataFrame, games: DataFrame) -> DataFrame:
 
 def approx_game_engagement(fact: DataFrame, games: DataFrame) -> DataFrame:
     """``game_engagement`` with a sketch estimate of distinct players per game."""
-    per_game = _per_game(fact, F.approx_count_distinct("player_key", SKETCH_RSD).cast("double"))
-    catalog = broadcast_if_small(games.select("game_key", "game_name", "primary_genre", "rawg_rating"))
+    per_game = _per_game(fact, F.approx_count_distinct(_player(fact), SKETCH_RSD).cast("double"))
+    catalog = games.select("game_key", "game_name", "primary_genre", "rawg_rating")
     return (
         per_game.join(catalog, "game_key")
         .select(
@@ -99,7 +103,7 @@ def approx_game_engagement(fact: DataFrame, games: DataFrame) -> DataFrame:
 def player_type_stats(fact: DataFrame) -> DataFrame:
     """Per player_type (NULL its own row): players, mean length, sessions, sessions per player."""
     agg = fact.groupBy("player_type").agg(
-        F.count_distinct("player_key").cast("bigint").alias("players"),
+        F.count_distinct(_player(fact)).cast("bigint").alias("players"),
         _avg1("duration_mins").alias("avg_session_mins"),
         F.count(F.lit(1)).cast("bigint").alias("total_sessions"),
     )
@@ -126,7 +130,7 @@ def regional_stats(fact: DataFrame) -> DataFrame:
     return (
         fact.groupBy("region")
         .agg(
-            F.count_distinct("player_key").cast("bigint").alias("players"),
+            F.count_distinct(_player(fact)).cast("bigint").alias("players"),
             F.count(F.lit(1)).cast("bigint").alias("sessions"),
             _avg1("duration_mins").alias("avg_session_mins"),
         )
@@ -139,7 +143,7 @@ def weekend_split(fact: DataFrame) -> DataFrame:
     return fact.groupBy("is_weekend").agg(
         F.count(F.lit(1)).cast("bigint").alias("sessions"),
         _avg1("duration_mins").alias("avg_duration_mins"),
-        F.count_distinct("player_key").cast("bigint").alias("unique_players"),
+        F.count_distinct(_player(fact)).cast("bigint").alias("unique_players"),
     )
 
 

@@ -151,6 +151,32 @@ def ab_test(values: DataFrame, metric: str = "session_duration_mins", alpha: flo
     return t_test(arm_moments(values), metric, alpha)
 
 
-def per_player_values(values: DataFrame) -> DataFrame:
-    """Each player's mean value, keeping its arm: the unit of randomisation."""
-    return values.groupBy("player_key", "group").agg(F.avg("value").alias("value"))
+def per_player_values(fact: DataFrame, arms: DataFrame, metric: str = "duration_mins") -> DataFrame:
+    """Each player's mean value with its arm: the unit of randomisation.
+
+    Sessions are averaged before they meet the arms, so a player with very
+    many sessions is combined map-side and joined as one row.
+    """
+    means = fact.filter(F.col("player_key").isNotNull() & F.col(metric).isNotNull()).groupBy("player_key").agg(F.avg(metric).alias("value"))
+    return means.join(arms, "player_key").select("player_key", "group", "value")
+
+
+def daily_arm_means(fact: DataFrame, arms: DataFrame, metric: str = "duration_mins") -> DataFrame:
+    """Mean ``metric`` of each arm by date, with the daily lift, unrounded.
+
+    Players' sums per day are formed first, then joined with the arms.
+    """
+    rows = fact.filter(F.col("player_key").isNotNull() & F.col(metric).isNotNull())
+    per_player = rows.groupBy("player_key", "date").agg(F.sum(metric).alias("total"), F.count(metric).alias("n"))
+
+    def of(arm: str, column: str) -> Column:
+        return F.sum(F.when(F.col("group") == arm, F.col(column)))
+
+    days = per_player.join(arms, "player_key").groupBy("date").agg(
+        F.try_divide(of(CONTROL, "total"), of(CONTROL, "n")).alias("control_mean"),
+        F.try_divide(of(TREATMENT, "total"), of(TREATMENT, "n")).alias("treatment_mean"),
+        F.coalesce(of(CONTROL, "n"), F.lit(0)).alias("control_n"),
+        F.coalesce(of(TREATMENT, "n"), F.lit(0)).alias("treatment_n"),
+    )
+    lift = F.try_divide(F.col("treatment_mean") - F.col("control_mean"), F.col("control_mean")) * 100.0
+    return days.select("date", "control_mean", "treatment_mean", lift.alias("lift_pct"), "control_n", "treatment_n").orderBy("date")

@@ -4,8 +4,7 @@ The player dimension is a two-level aggregate over the event log with
 conditional aggregates (sessions, purchases and quits in the same pass);
 the first level is a hash aggregate over the whole log.  The session fact is keyed and then
 looks players up by id (a shuffle join that AQE splits when one player is
-hot) and games by exact title (a broadcast of the catalog after a size
-check).
+hot) and games by exact title.
 """
 
 from __future__ import annotations
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 from questline.functions import calendar_parts, clean_name, primary_genre, round_half_even, round_half_up
 from questline.functions.text import nfc_fold
 from questline.operators.keys import with_dense_key
-from questline.operators.util import asc_last, broadcast_if_small, unique_lookup
+from questline.operators.util import asc_last, unique_lookup
+from questline.session import reliable_checkpoint
 from questline.schemas import PLAYER_EVENTS
 
 SESSION_START = "session_start"
@@ -174,9 +174,8 @@ def profiles_from_combos(combos: DataFrame) -> DataFrame:
     """Second aggregation level: the lifetime profile of every player with a session.
 
     Totals per player, and favourites and first values from
-    per-(player, value) aggregates.  All branches read the same combos and
-    are joined on player_id, which they are all partitioned by.  No
-    per-player list is ever collected.
+    per-(player, value) aggregates.  Five branches read the combos, so pass a
+    materialised table.  No per-player list is ever collected.
     """
     totals = combos.groupBy("player_id").agg(
         F.sum("n").alias("total_sessions"),
@@ -219,10 +218,11 @@ def profiles_from_combos(combos: DataFrame) -> DataFrame:
 def player_profiles(events: DataFrame) -> DataFrame:
     """Lifetime profile per non-null player_id with a session, without the surrogate key.
 
-    Two aggregation levels (``player_combos`` then ``profiles_from_combos``);
-    the first is a hash aggregate over the whole log.
+    Two aggregation levels (``player_combos`` then ``profiles_from_combos``).
+    The first is a hash aggregate over the whole log; its few rows per player
+    are kept in the checkpoint folder, so the log is scanned once.
     """
-    return profiles_from_combos(player_combos(events))
+    return profiles_from_combos(reliable_checkpoint(player_combos(events)))
 
 
 def dim_players(events: DataFrame) -> DataFrame:
@@ -231,6 +231,12 @@ def dim_players(events: DataFrame) -> DataFrame:
     return keyed.select(*DIM_PLAYERS_COLUMNS)
 
 
+def player_keys(events: DataFrame) -> DataFrame:
+    """``player_id`` and ``player_key`` as in ``dim_players``, without building the profiles."""
+    ids = sessions_of(events).filter(F.col("player_id").isNotNull()).select("player_id").distinct()
+    return with_dense_key(ids, [F.col("player_id").asc()], "player_key")
+
+
 # ----------------------------------------------------------- fact_sessions
 
 FACT_COLUMNS = [
@@ -255,16 +261,16 @@ def session_rows(events: DataFrame) -> DataFrame:
 
 
 def fact_sessions(
-    events: DataFrame, players: DataFrame, games: DataFrame | None, with_session_key: bool = True
+    events: DataFrame, players: DataFrame | None, games: DataFrame | None, with_session_key: bool = True
 ) -> DataFrame:
     """One row per session start with player, game and session keys.
 
     session_key runs 1..N by timestamp, then player_id (NULLs last), then the
     other input columns, so identical rows are the only ties.  Players are
     looked up by id and games by exact title; misses stay NULL and no
-    session is dropped.  ``with_session_key=False`` skips the numbering and
-    ``games=None`` skips the title lookup (and its column), for aggregates
-    that read neither.
+    session is dropped.  ``with_session_key=False`` skips the numbering,
+    ``games=None`` the title lookup and its column, and ``players=None``
+    leaves player_id in place of its key, for aggregates that need no more.
     """
     lookup_games = None
     if games is not None:
@@ -281,13 +287,13 @@ def fact_sessions(
         sessions = with_dense_key(sessions, order, "session_key")
     else:
         sessions = sessions.withColumn("session_key", F.lit(None).cast("bigint"))
-    joined = sessions.join(players.select("player_id", "player_key"), "player_id", "left")
+    joined = sessions if players is None else sessions.join(players.select("player_id", "player_key"), "player_id", "left")
     if lookup_games is not None:
         joined = joined.join(lookup_games, "game", "left")
     parts = calendar_parts(F.col("timestamp"))
     return joined.select(
         "session_key",
-        "player_key",
+        "player_id" if players is None else "player_key",
         *(["game_key"] if lookup_games is not None else []),
         "timestamp",
         *[expr.alias(name) for name, expr in parts.items()],
@@ -337,7 +343,7 @@ def warehouse_check(fact: DataFrame) -> DataFrame:
     return fact.agg(
         F.count(F.lit(1)).cast("bigint").alias("sessions"),
         round_half_up(F.coalesce(F.sum("duration_mins"), F.lit(0.0)) / 60.0, 1).alias("total_hrs"),
-        F.count_distinct("player_key").cast("bigint").alias("players"),
+        F.count_distinct("player_key" if "player_key" in fact.columns else "player_id").cast("bigint").alias("players"),
         F.count_distinct("game_key").cast("bigint").alias("games"),
     )
 
@@ -352,7 +358,7 @@ def orphan_games(events: DataFrame, games: DataFrame) -> DataFrame:
     names = games.filter(F.col("game_name").isNotNull()).select(F.col("game_name").alias("game")).distinct()
     orphans = (
         sessions_of(events)
-        .join(broadcast_if_small(names), "game", "left_anti")
+        .join(names, "game", "left_anti")
         .groupBy("game")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("sessions"),
@@ -361,7 +367,7 @@ def orphan_games(events: DataFrame, games: DataFrame) -> DataFrame:
     )
     folded_names = names.select(nfc_fold(F.col("game")).alias("_fold")).distinct()
     with_fold = orphans.withColumn("_fold", nfc_fold(F.col("game")))
-    matched = with_fold.join(broadcast_if_small(folded_names.withColumn("_hit", F.lit(True))), "_fold", "left")
+    matched = with_fold.join(folded_names.withColumn("_hit", F.lit(True)), "_fold", "left")
     return matched.select(
         "game",
         "sessions",

@@ -7,32 +7,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side that is broadcast; beyond it the join shuffles.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the row count; otherwise leave the join to Spark."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+def unique_lookup(df: DataFrame, key: str, message: str) -> DataFrame:
+    """A lookup side with one row per non-null ``key``; fails on a repeat."""
+    repeated = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).first()
+    if repeated is not None:
+        raise ValueError(f"{message}: {repeated[0]!r}")
     return df
 
 
-def unique_lookup(df: DataFrame, key: str, message: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """A lookup side with one row per non-null ``key``: fail on a repeat, broadcast it when small.
-
-    One grouped job answers both questions: the largest group size and the
-    row count.
-    """
-    sizes = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    stats = sizes.agg(F.max("_n").alias("dup"), F.sum("_n").alias("rows")).first()
-    if stats["dup"] is not None and stats["dup"] > 1:
-        repeated = sizes.filter(F.col("_n") > 1).select(key).first()[0]
-        raise ValueError(f"{message}: {repeated!r}")
-    rows = stats["rows"] or 0
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def combine_rows(*frames: DataFrame) -> DataFrame:
     """Merge one-row results into one row without a join.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from questline import schemas
@@ -31,8 +32,10 @@ class Inputs:
     def responses(self, name: str) -> DataFrame:
         try:
             return tables.read_responses(self.spark, self.path(name))
-        except Exception:  # no responses landed: an empty table of the same shape
-            return self.spark.createDataFrame([], schemas.RESPONSES)
+        except AnalysisException as error:
+            if not tables.is_missing(error):
+                raise
+            return self.spark.createDataFrame([], schemas.RESPONSES)  # none landed
 
     @cached_property
     def metadata(self) -> DataFrame:
@@ -61,35 +64,34 @@ class Star:
     def dim_players(self) -> DataFrame:
         return star.dim_players(self.inputs.events)
 
-    def both_dimensions(self) -> tuple[DataFrame, DataFrame]:
-        """Build the game and player dimensions at once.
-
-        Both start with small eager jobs (size checks, key numbering) that
-        leave most executors idle; submitted from two threads, Spark runs
-        them side by side.
-        """
-        built = run_all({"games": lambda: self.dim_games, "players": lambda: self.dim_players})
-        return built["games"], built["players"]
+    @cached_property
+    def player_keys(self) -> DataFrame:
+        return star.player_keys(self.inputs.events)
 
     @cached_property
     def fact_sessions(self) -> DataFrame:
-        games, players = self.both_dimensions()
-        return star.fact_sessions(self.inputs.events, players, games)
+        # Both lookups start with small eager jobs that leave most executors
+        # idle; submitted from two threads, Spark runs them side by side.
+        built = run_all({"games": lambda: self.dim_games, "players": lambda: self.player_keys})
+        return star.fact_sessions(self.inputs.events, built["players"], built["games"])
 
     @cached_property
-    def sessions_by_key(self) -> DataFrame:
-        """The fact without session_key, for aggregates that never read it."""
-        games, players = self.both_dimensions()
-        return star.fact_sessions(self.inputs.events, players, games, with_session_key=False)
+    def game_sessions(self) -> DataFrame:
+        """Sessions with their game_key, straight from the log; players keep their id."""
+        return star.fact_sessions(self.inputs.events, None, self.dim_games, with_session_key=False)
 
     @cached_property
-    def player_sessions(self) -> DataFrame:
-        """The fact without session_key and game_key, for aggregates over players and time.
+    def sessions(self) -> DataFrame:
+        """Sessions straight from the log, for aggregates over players and time.
 
-        It needs no catalog, so these aggregates neither wait for nor fail on
-        the game dimension.
+        They need no dimension, so they neither wait for one nor fail on one.
         """
-        return star.fact_sessions(self.inputs.events, self.dim_players, None, with_session_key=False)
+        return star.session_rows(self.inputs.events)
+
+    @cached_property
+    def keyed_sessions(self) -> DataFrame:
+        """Sessions with their player_key, for the experiment, whose arms are drawn by key."""
+        return star.fact_sessions(self.inputs.events, self.player_keys, None, with_session_key=False)
 
     @cached_property
     def dim_date(self) -> DataFrame:

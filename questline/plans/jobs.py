@@ -15,7 +15,7 @@ from questline import schemas
 from questline.operators import catalog, churn, engagement, experiment, quality, reports, segments, star
 from questline.plans import stages
 from questline.plans.inputs import open_star
-from questline.session import new_work_dir
+from questline.session import new_work_dir, reliable_checkpoint
 from questline.sources import responses, tables
 from questline.sources.store import TableStore
 
@@ -37,7 +37,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.warehouse_check(open_star(spark, data_dir).sessions_by_key)
+    return star.warehouse_check(open_star(spark, data_dir).game_sessions)
 
 
 def orphan_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,37 +46,37 @@ def orphan_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_active(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.daily_active(open_star(spark, data_dir).player_sessions)
+    return engagement.daily_active(open_star(spark, data_dir).sessions)
 
 
 def game_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     s = open_star(spark, data_dir)
-    return engagement.game_engagement(s.sessions_by_key, s.dim_games)
+    return engagement.game_engagement(s.game_sessions, s.dim_games)
 
 
 def approx_game_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     s = open_star(spark, data_dir)
-    return engagement.approx_game_engagement(s.sessions_by_key, s.dim_games)
+    return engagement.approx_game_engagement(s.game_sessions, s.dim_games)
 
 
 def player_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.player_type_stats(open_star(spark, data_dir).player_sessions)
+    return engagement.player_type_stats(open_star(spark, data_dir).sessions)
 
 
 def hourly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.hourly_pattern(open_star(spark, data_dir).player_sessions)
+    return engagement.hourly_pattern(open_star(spark, data_dir).sessions)
 
 
 def regional_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.regional_stats(open_star(spark, data_dir).player_sessions)
+    return engagement.regional_stats(open_star(spark, data_dir).sessions)
 
 
 def weekend_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.weekend_split(open_star(spark, data_dir).player_sessions)
+    return engagement.weekend_split(open_star(spark, data_dir).sessions)
 
 
 def dau_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.dau_trend(engagement.daily_active(open_star(spark, data_dir).player_sessions))
+    return engagement.dau_trend(engagement.daily_active(open_star(spark, data_dir).sessions))
 
 
 def approx_daily_active(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,12 +88,12 @@ def approx_daily_active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arm_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = open_star(spark, data_dir).player_sessions
+    fact = open_star(spark, data_dir).keyed_sessions
     return experiment.arm_sessions(fact, experiment.ab_assign(fact))
 
 
 def ab_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiment.ab_assign(open_star(spark, data_dir).player_sessions)
+    return experiment.ab_assign(open_star(spark, data_dir).keyed_sessions)
 
 
 def ab_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,10 +109,16 @@ def ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ab_test_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
-    values = experiment.per_player_values(_arm_values(spark, data_dir))
+    fact = open_star(spark, data_dir).keyed_sessions
+    values = experiment.per_player_values(fact, experiment.ab_assign(fact))
     return experiment.ab_test(values, metric="player_mean_session_mins")
 
 
+def ab_test_sessions_by_arm_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = open_star(spark, data_dir).keyed_sessions
+    return experiment.daily_arm_means(fact, experiment.ab_assign(fact))
+
+
 # ------------------------------------------------------------------ churn
 
 
@@ -213,7 +219,7 @@ def regional_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = open_star(spark, data_dir).player_sessions
+    fact = open_star(spark, data_dir).sessions
     return reports.player_type_report(engagement.player_type_stats(fact), fact)
 
 
@@ -227,7 +233,10 @@ def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     s = open_star(spark, data_dir)
-    fact = s.sessions_by_key
+    # Six aggregates read these columns; kept once, they spare the log five more scans.
+    fact = reliable_checkpoint(
+        s.game_sessions.select("player_id", "game_key", "date", "hour", "region", "player_type", "duration_mins")
+    )
     daily = engagement.daily_active(fact)
     players, clusters = s.dim_players, segments.segment_fit(segments.segment_features(s.dim_players))[0]
     return reports.headline_findings(
@@ -243,7 +252,7 @@ def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     s = open_star(spark, data_dir)
-    return reports.kpi_tiles(s.inputs.events, s.dim_players, s.player_sessions, s.dim_date)
+    return reports.kpi_tiles(s.inputs.events, s.dim_players, s.sessions, s.dim_date)
 
 
 # ------------------------------------------------------ sources and quality
@@ -318,6 +327,12 @@ def write_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.write_tables(store, built, {"fact_sessions": ("date",)})
 
 
+def warehouse_sql(spark: SparkSession, data_dir: str, query: str = stages.PLAY_BY_GENRE) -> DataFrame:
+    """Rows of a SQL query over a written warehouse; by default, monthly play and churned players per genre."""
+    _, warehouse_root = _warehouse(spark, data_dir)
+    return stages.query_warehouse(spark, warehouse_root, query)
+
+
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw, star and analysis tables exported as CSV folders with a header."""
     s = open_star(spark, data_dir)
@@ -340,32 +355,35 @@ def ingest_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.ingest_stage(spark, *_paths(data_dir), new_work_dir(spark, "raw"))
 
 
-def _ingested(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, DataFrame]:
-    """A landed raw folder, and the flat catalogs to fall back on."""
+def _landed(spark: SparkSession, data_dir: str) -> str:
+    """A raw folder with the event log and the flat catalogs."""
     raw_root = new_work_dir(spark, "raw")
-    stages.ingest_stage(spark, *_paths(data_dir), raw_root)
     inputs = open_star(spark, data_dir).inputs
-    return raw_root, inputs.metadata, inputs.stats
+    frames = {"events": inputs.events, "game_metadata": inputs.metadata, "store_stats": inputs.stats}
+    stages.write_tables(TableStore(spark, raw_root), frames)
+    return raw_root
+
+
+def _fallbacks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The catalogs as the fetch responses have them."""
+    inputs = open_star(spark, data_dir).inputs
+    return (
+        responses.parse_game_metadata(inputs.responses("metadata_responses")),
+        responses.parse_store_stats(inputs.responses("store_responses")),
+    )
 
 
 def transform_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the star from the flat catalogs (the parsed responses are the fallback)."""
-    raw_root = new_work_dir(spark, "raw")
-    inputs = open_star(spark, data_dir).inputs
-    raw = TableStore(spark, raw_root)
-    stages.write_tables(raw, {"events": inputs.events, "game_metadata": inputs.metadata, "store_stats": inputs.stats})
-    fallback_metadata = responses.parse_game_metadata(inputs.responses("metadata_responses"))
-    fallback_stats = responses.parse_store_stats(inputs.responses("store_responses"))
     counts, _ = stages.transform_stage(
-        spark, raw_root, new_work_dir(spark, "warehouse"), fallback_metadata, fallback_stats, new_work_dir(spark, "export")
+        spark, _landed(spark, data_dir), new_work_dir(spark, "warehouse"), *_fallbacks(spark, data_dir), new_work_dir(spark, "export")
     )
     return counts
 
 
 def _warehouse(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    raw_root, metadata, stats = _ingested(spark, data_dir)
-    warehouse_root = new_work_dir(spark, "warehouse")
-    stages.transform_stage(spark, raw_root, warehouse_root, metadata, stats)
+    raw_root, warehouse_root = _landed(spark, data_dir), new_work_dir(spark, "warehouse")
+    stages.transform_stage(spark, raw_root, warehouse_root, *_fallbacks(spark, data_dir))
     return raw_root, warehouse_root
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from questline.operators import star
 from questline.operators.keys import with_dense_key
-from questline.operators.util import asc_last, broadcast_if_small
+from questline.operators.util import asc_last
 from questline.schemas import PLAYER_EVENTS
 from questline.sources.store import TableStore
 
@@ -78,7 +78,7 @@ def refresh_star(spark: SparkSession, warehouse_root: str, new_events: DataFrame
     sessions = with_dense_key(star.sessions_of(new_events), order, "_k").withColumn(
         "session_key", F.col("_k") + F.lit(last)
     )
-    lookup_games = broadcast_if_small(
+    lookup_games = (
         games.filter(F.col("game_name").isNotNull()).select(F.col("game_name").alias("game"), "game_key")
     )
     joined = sessions.join(players.select("player_id", "player_key"), "player_id", "left").join(lookup_games, "game", "left")

@@ -71,6 +71,34 @@ class StarTables:
         return cls(*[store.read(name) for name in STAR_TABLES])
 
 
+# Monthly play per genre, with the players who quit at any time.
+PLAY_BY_GENRE = """
+SELECT d.year, d.month, g.primary_genre,
+       count(*) AS sessions,
+       count(DISTINCT f.player_key) AS players,
+       count(DISTINCT CASE WHEN p.is_churned THEN f.player_key END) AS churned_players,
+       coalesce(sum(f.duration_mins), 0D) / 60 AS total_hrs
+FROM fact_sessions f
+JOIN dim_games g ON f.game_key = g.game_key
+JOIN dim_date d ON f.date = d.date
+LEFT JOIN dim_players p ON f.player_key = p.player_key
+GROUP BY d.year, d.month, g.primary_genre
+"""
+
+
+def query_warehouse(spark: SparkSession, warehouse_root: str, query: str) -> DataFrame:
+    """Run SQL over the four tables of a written warehouse, by their names.
+
+    The names are views of a session of their own, so they neither meet nor
+    replace the caller's.
+    """
+    session = spark.newSession()
+    store = TableStore(session, warehouse_root)
+    for name in STAR_TABLES:
+        store.read(name).createOrReplaceTempView(name)
+    return session.sql(query)
+
+
 def _non_empty_or(table: DataFrame, fallback: DataFrame, schema) -> DataFrame:
     return tables._conform(table if table.limit(1).count() else fallback, schema)
 

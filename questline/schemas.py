@@ -32,8 +32,8 @@ PLAYER_EVENTS = _schema(
     ("received_at", TimestampNTZType()),
 )
 
-# Columns without which no job can run; received_at is optional for older logs.
-PLAYER_EVENTS_REQUIRED = [f.name for f in PLAYER_EVENTS.fields if f.name != "received_at"]
+# A log without any of its columns is refused.
+PLAYER_EVENTS_REQUIRED = [f.name for f in PLAYER_EVENTS.fields]
 
 GAME_METADATA = _schema(
     ("game_id", LongType()),

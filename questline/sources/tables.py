@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,7 +11,16 @@ from questline import schemas
 
 
 # CSV dialect: a header line, quotes doubled inside quoted fields (RFC 4180), line breaks allowed in quotes.
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"'}
+# Edge spaces and microseconds are part of the values.
+CSV_OPTIONS = {
+    "header": "true", "multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing lies at its path, as opposed to being unreadable."""
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -24,8 +24,7 @@ SESSION_COLUMNS = [
     "region", "player_type", "duration_mins",
 ]
 # How long after its first copy an event's identity is remembered.
-DEDUPE_HORIZON = "1 day"
-_ARRIVAL_DAY = "arrival_day"
+_EVENT_DAY = "event_day"
 
 
 def event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -224,26 +223,26 @@ def start_dedupe_events(
     """Append each event once, with its first arrival time.
 
     Per micro-batch: the earliest copy of each event in the batch (a grouped
-    min, combined map-side), minus events already written whose arrival lies
-    within a day before the batch's first arrival (a null-safe anti-join on
-    the ten identity columns; Parquet statistics skip older files).  The
-    append is committed by batch id, so a replayed batch writes nothing.
+    Per micro-batch: the earliest copy of each event in the batch (a grouped
+    min, combined map-side), minus events already written (a null-safe
+    anti-join on the ten identity columns).  Copies of an event share its
+    timestamp, so only the event days of the batch are read back, however late
+    a copy comes.  The append is committed by batch id, so a replayed batch
+    writes nothing.
     """
-    log = UpsertLog(spark, sink_dir, tuple(schemas.EVENT_IDENTITY), partition_by=(_ARRIVAL_DAY,))
+    log = UpsertLog(spark, sink_dir, tuple(schemas.EVENT_IDENTITY), partition_by=(_EVENT_DAY,))
     identity = schemas.EVENT_IDENTITY
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
         firsts = batch.groupBy(*identity).agg(F.min("received_at").alias("received_at"))
-        start = firsts.agg(F.min("received_at")).first()[0]
-        if start is None:
+        day = F.to_date("timestamp").alias(_EVENT_DAY)
+        days = [r[_EVENT_DAY] for r in firsts.select(day).distinct().collect()]  # calendar days, not rows
+        if not days:
             return
-        since = F.lit(start) - F.expr(f"INTERVAL {DEDUPE_HORIZON}")
         try:
-            # The arrival-day partition filter skips folders older than the horizon.
-            recent = (F.col(_ARRIVAL_DAY) >= F.to_date(since)) & (F.col("received_at") >= since)
-            written = log.read_all(where=recent)
+            written = log.read_all(where=F.col(_EVENT_DAY).isin(days))
         except FileNotFoundError:
             written = None
         if written is not None:
@@ -251,7 +250,7 @@ def start_dedupe_events(
             cond = [firsts[c].eqNullSafe(seen[f"_seen_{c}"]) for c in identity]
             firsts = firsts.join(seen, cond, "left_anti")
         columns = [f.name for f in schemas.PLAYER_EVENTS.fields]
-        log.upsert(batch_id, firsts.select(*columns, F.to_date("received_at").alias(_ARRIVAL_DAY)))
+        log.upsert(batch_id, firsts.select(*columns, day))
 
     events = event_stream(spark, source_dir, max_files_per_trigger)
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_new)
@@ -259,5 +258,5 @@ def start_dedupe_events(
 
 
 def read_dedupe_events(spark: SparkSession, sink_dir: str) -> DataFrame:
-    log = UpsertLog(spark, sink_dir, tuple(schemas.EVENT_IDENTITY), partition_by=(_ARRIVAL_DAY,))
+    log = UpsertLog(spark, sink_dir, tuple(schemas.EVENT_IDENTITY), partition_by=(_EVENT_DAY,))
     return log.read_all().select(*[f.name for f in schemas.PLAYER_EVENTS.fields])

@@ -15,10 +15,13 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from questline.sources.tables import is_missing
+
 _LOG_SCHEMA = "batch_id bigint, path string, schema_json string"
 _BATCH = "_batch_id"
 
@@ -37,8 +40,10 @@ class UpsertLog:
     def _commits(self) -> list:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path()).collect()
-        except Exception:  # nothing committed yet
-            return []
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
+            return []  # nothing committed yet
 
     def committed(self, batch_id: int) -> bool:
         return any(r["batch_id"] == batch_id for r in self._commits())

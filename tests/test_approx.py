@@ -28,7 +28,7 @@ def test_game_estimate_within_five_percent(spark, sf001):
 
 
 def test_approximate_median_rank_within_one_percent(spark, sf001):
-    fact = open_star(spark, sf001).player_sessions
+    fact = open_star(spark, sf001).keyed_sessions
     values = experiment.arm_sessions(fact, experiment.ab_assign(fact))
     approx = {r["group"]: r["median_approx"] for r in experiment.ab_groups(values, approximate=True).collect()}
     for group, pdf in values.toPandas().groupby("group"):

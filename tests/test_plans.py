@@ -1,5 +1,6 @@
 """Physical plans: filters and projections reach the scan, and the hot path stays in the JVM."""
 
+from questline.operators import star
 from questline.plans import jobs
 
 
@@ -7,6 +8,10 @@ def _plan(df) -> str:
     return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+def _scans(df) -> int:
+    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple").count("FileScan parquet")
+
+
 def test_engagement_plan_prunes_and_pushes_down(spark, sf001):
     plan = _plan(jobs.daily_active(spark, sf001))
     assert "EqualTo(event_type,session_start)" in plan
@@ -16,7 +21,14 @@ def test_engagement_plan_prunes_and_pushes_down(spark, sf001):
         assert python_node not in plan
 
 
-def test_player_dimension_is_one_aggregate_over_the_log(spark, sf001):
-    plan = _plan(jobs.dim_players(spark, sf001))
-    assert plan.count("Scan parquet") <= 1
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+def test_player_profiles_scan_the_log_once(spark, sf001):
+    events = jobs.read_events(spark, sf001)
+    assert _scans(star.player_combos(events)) == 1
+    # The five branches read the kept combinations, not the log.
+    assert _scans(star.player_profiles(events)) == 0
+
+
+def test_engagement_needs_no_player_dimension(spark, sf001):
+    for job in (jobs.daily_active, jobs.regional_stats, jobs.hourly_pattern):
+        plan = _plan(job(spark, sf001))
+        assert "Join" not in plan and "Scan ExistingRDD" not in plan
