@@ -15,7 +15,7 @@ from functools import cached_property
 
 import numpy as np
 
-# Symbols are numbered below 2**20, so a pair of them, or a rank and a symbol, packs into one integer.
+# Symbols are numbered below 2**20, so a pair of them packs into one integer.
 SHIFT = 20
 LOW = (1 << SHIFT) - 1
 
@@ -45,10 +45,11 @@ BARE_PIECES = re.compile(f"[^{_SPACE}]+")
 
 @dataclass
 class MergeTable:
-    """``symbols``: id of each token text; ``merges``: packed pair -> packed (rank, id of the merged token)."""
+    """``symbols``: id of each token text; ``merges``: packed pair -> rank; ``made``: id of the merged token by rank."""
 
     symbols: dict[str, int]
     merges: dict[int, int]
+    made: list[int]
     specials: dict[str, int]
     suffix: str = ""
     alphabet: str = field(default_factory=byte_alphabet)
@@ -78,56 +79,61 @@ def load_merge_table(path: str) -> MergeTable:
         content = json.load(file)
     model = content["model"]
     vocab = model["vocab"]
-    merges = {}
+    merges, made = {}, []
     for rank, pair in enumerate(model["merges"]):
         left, right = pair.split(" ") if isinstance(pair, str) else pair
-        merges.setdefault(vocab[left] << SHIFT | vocab[right], rank << SHIFT | vocab[left + right])
+        merges.setdefault(vocab[left] << SHIFT | vocab[right], rank)
+        made.append(vocab[left + right])
     specials = {t["content"]: t["id"] for t in content["added_tokens"]}
-    return MergeTable(vocab, merges, specials, model.get("end_of_word_suffix") or "")
+    return MergeTable(vocab, merges, made, specials, model.get("end_of_word_suffix") or "")
 
 
-def merge_word(symbols: list[int], merges: dict[int, int]) -> int:
+def merge_word(symbols: list[int], merges: dict[int, int], made: list[int]) -> int:
     """Merge ``symbols`` in place, lowest rank first and leftmost among equals; return the number of merges.
 
     A heap holds the adjacent pairs by rank and position, and two arrays link
     each live symbol with its neighbours, so a word of n bytes takes
     O(n log n).  Swallowed symbols are left behind as -1.
     """
-    n = len(symbols)
-    heap = [
-        (found >> SHIFT) << 40 | i
-        for i in range(n - 1)
-        if (found := merges.get(symbols[i] << SHIFT | symbols[i + 1])) is not None
-    ]
+    n, rank_of = len(symbols), merges.get
+    ranks = [rank_of(a << SHIFT | b, -1) for a, b in zip(symbols, symbols[1:])]
+    bits = n.bit_length()
+    heap = [rank << bits | i for i, rank in enumerate(ranks) if rank >= 0]
     if not heap:
         return 0
     heapq.heapify(heap)
+    ranks.append(-1)
     following = list(range(1, n + 1))
     previous = list(range(-1, n - 1))
-    position, merged = (1 << 40) - 1, 0
+    position, merged = (1 << bits) - 1, 0
     while heap:
         entry = heapq.heappop(heap)
-        i = entry & position
-        j = following[i]
-        if symbols[i] < 0 or j >= n:
-            continue
-        found = merges.get(symbols[i] << SHIFT | symbols[j])
-        if found is None or found >> SHIFT != entry >> 40:
+        i, rank = entry & position, entry >> bits
+        if ranks[i] != rank:
             continue  # an older pair stood here when this entry was made
-        token = symbols[i] = found & LOW
-        symbols[j] = -1
+        j = following[i]
+        token = symbols[i] = made[rank]
+        symbols[j] = ranks[j] = ranks[i] = -1
         merged += 1
         k = following[i] = following[j]
         if k < n:
             previous[k] = i
-            if (found := merges.get(token << SHIFT | symbols[k])) is not None:
-                heapq.heappush(heap, (found >> SHIFT) << 40 | i)
+            rank = ranks[i] = rank_of(token << SHIFT | symbols[k], -1)
+            if rank >= 0:
+                heapq.heappush(heap, rank << bits | i)
         h = previous[i]
-        if h >= 0 and (found := merges.get(symbols[h] << SHIFT | token)) is not None:
-            heapq.heappush(heap, (found >> SHIFT) << 40 | h)
+        if h >= 0:
+            rank = ranks[h] = rank_of(symbols[h] << SHIFT | token, -1)
+            if rank >= 0:
+                heapq.heappush(heap, rank << bits | h)
     return merged
 
 
+def is_one_word(piece: str) -> bool:
+    """Whether a piece is plain letters after its space, which the word patterns never cut; false may mean either."""
+    return piece.isascii() and piece.lstrip(" ").isalpha()
+
+
 def texts_of(column) -> list[str]:
     """The texts of an Arrow column, with nulls as empty texts."""
     return [t or "" for t in column.to_pylist()]

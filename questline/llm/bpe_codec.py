@@ -19,12 +19,14 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from questline.llm.bpe import BARE_PIECES, BARE_WORDS, LOW, SHIFT, MergeTable, load_merge_table, merge_word, packed_ids, texts_of
+from questline.llm.bpe import BARE_PIECES, BARE_WORDS, LOW, SHIFT, MergeTable, is_one_word, load_merge_table, merge_word, packed_ids, texts_of
 from questline.llm.frames import mapped_schema
 
 # Distinct pieces whose tokens a task remembers; beyond it, the memory starts afresh.
 MEMO_PIECES = 450_000
-NEVER = np.iinfo(np.int64).max
+NEVER = 1 << 30  # above every rank
+# Longer words are merged with a heap, one by one: merging side by side takes a pass over the word for each merge.
+LONG_WORD = 64
 
 
 @dataclass
@@ -40,7 +42,8 @@ class PairRules:
     @classmethod
     def of(cls, table: MergeTable) -> PairRules:
         packed = np.array(sorted(table.merges.items()), dtype=np.int64).reshape(-1, 2)
-        keys, ranks, made = packed[:, 0], packed[:, 1] >> SHIFT, packed[:, 1] & LOW
+        keys, ranks = packed[:, 0], packed[:, 1]
+        made = np.array(table.made, np.int64)[ranks]
         size = max(table.symbols.values(), default=0) + 1
         born, left, right = np.full(size, -1), np.zeros(size, np.int64), np.zeros(size, np.int64)
         born[made], left[made], right[made] = ranks, keys >> SHIFT, keys & LOW
@@ -95,11 +98,18 @@ class Codec:
         for token, left, right, ok in zip(made.tolist(), rules.left[made].tolist(), rules.right[made].tolist(), whole.tolist()):
             sound[token] = ok and sound[left] and sound[right]
         # Merges that share a result leave its history open, so that result is never proposed.
-        results, times = np.unique([v & LOW for v in table.merges.values()], return_counts=True)
+        results, times = np.unique([table.made[rank] for rank in table.merges.values()], return_counts=True)
         sound[results[times > 1].astype(np.int64)] = False
+        self.made = np.array(table.made, np.int64)
         base = {c + end for c in table.alphabet for end in ("", table.suffix)}
         self.proposed = {t: i for t, i in table.symbols.items() if sound[i] and (rules.born[i] >= 0 or t in base)}
-        self.longest = max(map(len, self.proposed))
+        suffix = table.suffix
+        self.last = {t.removesuffix(suffix): i for t, i in self.proposed.items() if t.endswith(suffix)}
+        # Length of the longest token by its first three signs.
+        self.reach: dict[str, int] = {}
+        for token in self.proposed:
+            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 0))
+        self.longest = max(map(len, self.last))
         self.held_back = 1 if table.suffix else 0  # the last sign is left for the token with the word-end mark
         self.words: dict[str, tuple[bytes, str]] = {}
         self.ids: dict[str, bytes] = {}
@@ -107,12 +117,12 @@ class Codec:
 
     def propose(self, spelling: str) -> list[int]:
         """Longest known token first, from the left; the last token must carry the word-end mark."""
-        known, suffix, n, i, tokens = self.proposed, self.table.suffix, len(spelling), 0, []
+        known, last, reach, n, i, tokens = self.proposed, self.last, self.reach, len(spelling), 0, []
         while i < n:
-            if n - i <= self.longest and (token := known.get(spelling[i:] + suffix)) is not None:
+            if n - i <= self.longest and (token := last.get(spelling[i:])) is not None:
                 tokens.append(token)
                 break
-            end = min(n - self.held_back, i + self.longest)
+            end = min(n - self.held_back, i + reach.get(spelling[i : i + 3], 2))
             while (token := known.get(spelling[i:end])) is None:  # single signs are always known
                 end -= 1
             tokens.append(token)
@@ -130,17 +140,59 @@ class Codec:
         inside = word[1:] == word[:-1]
         pairs, back = np.unique(flat[:-1][inside] << SHIFT | flat[1:][inside], return_inverse=True)
         good = self.rules.compatible(pairs >> SHIFT, pairs & LOW)[back]
-        for i in np.unique(word[1:][inside][~good]).tolist():
-            symbols = self.table.initial_symbols(spellings[i])
-            merge_word(symbols, self.table.merges)
-            proposals[i] = [s for s in symbols if s >= 0]
+        failing = np.unique(word[1:][inside][~good]).tolist()
+        for i, tokens in zip(failing, self.merge([self.table.initial_symbols(spellings[i]) for i in failing])):
+            proposals[i] = tokens
         return proposals
 
+    def merge(self, words: list[list[int]]) -> list[list[int]]:
+        """Merge the symbols of every word exactly."""
+        merged: list[list[int]] = [[]] * len(words)
+        short = [i for i, symbols in enumerate(words) if len(symbols) <= LONG_WORD]
+        for i, tokens in zip(short, self.merge_side_by_side([words[i] for i in short])):
+            merged[i] = tokens
+        for i, symbols in enumerate(words):
+            if len(symbols) > LONG_WORD:
+                merge_word(symbols, self.table.merges, self.table.made)
+                merged[i] = [s for s in symbols if s >= 0]
+        return merged
+
+    def merge_side_by_side(self, words: list[list[int]]) -> list[list[int]]:
+        """In each pass every word merges its pair of lowest rank, the leftmost among equals, until none has any."""
+        if not words:
+            return []
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        symbols = np.fromiter((s for w in words for s in w), np.int64, int(lengths.sum()))
+        word = np.repeat(np.arange(len(words)), lengths)
+
+        def ranks_at(at: np.ndarray) -> np.ndarray:
+            after = np.minimum(at + 1, len(symbols) - 1)
+            return np.where((word[after] == word[at]) & (after > at), self.rules.rank(symbols[at], symbols[after]), NEVER)
+
+        rank, finished = ranks_at(np.arange(len(symbols))), []
+        while len(symbols):
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            best = np.minimum.reduceat(rank << 32 | np.arange(len(rank)), first)
+            goes_on = best >> 32 < NEVER
+            keep = np.repeat(goes_on, np.diff(first, append=len(word)))
+            finished.append((word[~keep], symbols[~keep]))
+            at = best[goes_on] & 0xFFFFFFFF
+            symbols[at] = self.made[rank[at]]
+            keep[at + 1] = False
+            at = np.cumsum(keep)[at] - 1
+            symbols, word, rank = symbols[keep], word[keep], rank[keep]
+            for changed in (at, at[at > 0] - 1):
+                rank[changed] = ranks_at(changed)
+        word, symbols = (np.concatenate(parts) for parts in zip(*finished))
+        tokens = symbols[np.argsort(word, kind="stable")].tolist()
+        ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
+        return [tokens[low:high] for low, high in zip([0, *ends], ends)]
+
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode the normalised pieces not seen before, all together."""
         known, packed, name = self.words, self.packed, self.token_of
         new = [p for p in pieces if p not in self.ids]
-        split = [self.find_words(p) for p in new]
+        split = [[p] if is_one_word(p) else self.find_words(p) for p in new]
         words = list({w for ws in split for w in ws if w not in known})
         for word, tokens in zip(words, self.encode_words(words)):
             known[word] = b"".join([packed[t] for t in tokens]), " ".join([name[t] for t in tokens])

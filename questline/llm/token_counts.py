@@ -13,7 +13,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from questline.llm.bpe import SPACED_PIECES, SPACED_WORDS, MergeTable, load_merge_table, merge_word, texts_of
+from questline.llm.bpe import SPACED_PIECES, SPACED_WORDS, MergeTable, is_one_word, load_merge_table, merge_word, texts_of
 from questline.llm.frames import mapped_schema
 
 # Distinct pieces whose counts a task remembers; beyond it, the memory starts afresh.
@@ -25,13 +25,13 @@ class WordCounts(dict):
 
     def __init__(self, table: MergeTable):
         super().__init__()
-        self.merges = table.merges
+        self.merges, self.made = table.merges, table.made
         self.byte_ids = [table.symbols[c] for c in table.alphabet]
 
     def __missing__(self, word: str) -> int:
         ids = self.byte_ids
         symbols = [ids[b] for b in word.encode("utf-8", "surrogatepass")]
-        count = self[word] = len(symbols) - merge_word(symbols, self.merges)
+        count = self[word] = len(symbols) - merge_word(symbols, self.merges, self.made)
         return count
 
 
@@ -48,7 +48,7 @@ class PieceCounts(dict):
         if len(self) >= MEMO_WORDS:
             self.clear()
             self.words.clear()
-        count = self[piece] = sum(map(self.words.__getitem__, self.find_words(piece)))
+        count = self[piece] = self.words[piece] if is_one_word(piece) else sum(map(self.words.__getitem__, self.find_words(piece)))
         return count
 
     def of_text(self, text: str) -> int:
