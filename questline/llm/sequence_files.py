@@ -20,12 +20,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from questline.llm.bpe import SPACED_PIECES, SPACED_WORDS, byte_alphabet, texts_of
+from questline.llm.bpe import SPACED_PIECES, texts_of
 from questline.llm.frames import mapped_schema, shared_dir, written
 
 ROWS_PER_BATCH = 512
@@ -42,7 +41,7 @@ def open_store(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 class PieceEncoder:
-    """Packed ids of texts by the ``tokenizers`` library, whose model sees each distinct word once."""
+    """Packed ids of texts by the ``tokenizers`` library, which sees each distinct piece of text once."""
 
     def __init__(self, tokenizer_path: str, dtype: str):
         from tokenizers import Tokenizer
@@ -50,32 +49,33 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.merge = self.tokenizer.model.tokenize
-        self.find_words = regex.compile(SPACED_WORDS).findall
-        self.alphabet = byte_alphabet()
-        self.dtype = dtype
+        self.dtype = np.dtype(dtype)
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def learn(self, piece: str) -> bytes:
-        ids = []
-        for word in self.find_words(piece):
-            if (known := self.words.get(word)) is None:
-                spelled = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.alphabet)
-                known = self.words[word] = np.array([t.id for t in self.merge(spelled)], self.dtype).tobytes()
-            ids.append(known)
-        found = self.pieces[piece] = b"".join(ids)
-        return found
-
-    def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.specials):  # the library finds special strings in whole texts only
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def learn(self, pieces: list[str]) -> None:
+        """Encode pieces not seen before in one call."""
+        if not pieces:
+            return
+        encoded = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        packed = np.array(encoded.ids, self.dtype).tobytes()
+        ends = np.searchsorted(np.array(encoded.word_ids), np.arange(len(pieces)), "right") * self.dtype.itemsize
+        low = 0
+        for piece, high in zip(pieces, ends.tolist()):
+            self.pieces[piece] = packed[low:high]
+            low = high
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of each text; special strings are found in whole texts only, so texts with one skip the memory."""
         if len(self.pieces) > MEMO_PIECES:
             self.pieces.clear()
-            self.words.clear()
-        known = self.pieces.get
-        return b"".join([known(p) or self.learn(p) for p in SPACED_PIECES.findall(text)])
+        cut = [None if any(s in t for s in self.specials) else SPACED_PIECES.findall(t) for t in texts]
+        self.learn(list({p for pieces in cut if pieces for p in pieces if p not in self.pieces}))
+        for text, pieces in zip(texts, cut):
+            if pieces is None:
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+            else:
+                yield b"".join(map(self.pieces.__getitem__, pieces))
 
 
 class SequenceWriter:
@@ -161,8 +161,9 @@ def write_sequences(
         with store.open_output_stream(f"{folder}/{name}") as sink:
             writer = SequenceWriter(sink, length, dtype, first.column(0).type)
             for batch in _chain(first, batches):
-                for doc_id, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1))):
-                    writer.add(doc_id, encoder.encode(text) + end)
+                for part in (batch.slice(i, 512) for i in range(0, len(batch), 512)):
+                    for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(texts_of(part.column(1)))):
+                        writer.add(doc_id, ids + end)
             writer.close()
         row = {"shard": shard, "path": f"{out_dir}/{name}", "n_ids": writer.n_ids, "n_sequences": writer.n_sequences}
         yield pa.RecordBatch.from_pylist([row], pa.schema([("shard", pa.int32()), ("path", pa.string()), ("n_ids", pa.int64()), ("n_sequences", pa.int64())]))
