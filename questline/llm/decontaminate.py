@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from questline.llm.frames import written
+from questline.llm.frames import settled, without, written
 
 SHINGLE_WORDS = 3
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -91,7 +91,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
     rows that share an id are judged each by its own text.  An empty
     benchmark leaves all documents clean.
     """
-    hits = written(benchmark_hits(docs, benchmark, window_words, id_col, text_col), "benchmark-hits")
+    hits = settled(docs.sparkSession, "benchmark-hits", lambda: benchmark_hits(docs, benchmark, window_words, id_col, text_col))
     end = F.col("start") + F.col("n") - 1
     earlier = Window.partitionBy("key").orderBy("start", "n").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest(F.lit(0), end - F.greatest(F.coalesce(F.max(end).over(earlier), F.lit(0)), F.col("start") - 1))
@@ -107,5 +107,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark window."""
-    hits = benchmark_hits(docs, benchmark, window_words, id_col, text_col).select(F.col("key").alias("hit_key")).distinct()
-    return docs.join(hits, _row_key(id_col, text_col) == F.col("hit_key"), "left_anti")
+
+    def hit_rows() -> DataFrame:
+        return benchmark_hits(docs, benchmark, window_words, id_col, text_col).select("key").distinct()
+
+    return without(docs, _row_key(id_col, text_col), settled(docs.sparkSession, "contaminated", hit_rows))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from questline.llm.bpe import texts_of
 from questline.llm.components import connected_components
-from questline.llm.frames import mapped_schema, written
+from questline.llm.frames import mapped_schema, settled, without, written
 
 BITS = 64
 SEED = 42
@@ -123,14 +123,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2,
     an empty result.
     """
     prints = written(fingerprints(docs, shingle_words, id_col, text_col).withColumnRenamed(id_col, "id"), "simhash")
-    distinct = written(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "simhash-distinct")
-    if distance:
+
+    def components() -> DataFrame:
+        distinct = written(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "simhash-distinct")
+        if not distance:
+            return distinct.withColumnRenamed("first_id", "component_id")
         roots = connected_components(link_fingerprints(distinct, distance))
         rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
         named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-        named = rooted.join(named, "root").select("fingerprint", "component_id")
-    else:
-        named = distinct.withColumnRenamed("first_id", "component_id")
+        return rooted.join(named, "root").select("fingerprint", "component_id")
+
+    named = settled(docs.sparkSession, "simhash-groups", components)
     return prints.join(named, "fingerprint").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
@@ -141,6 +144,9 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: i
 
     Rows that repeat an id all stay or all go; remove exact copies first.
     """
-    found = near_duplicates(docs, shingle_words, distance, id_col, text_col)
-    gone = found.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti")
+
+    def others() -> DataFrame:
+        found = near_duplicates(docs, shingle_words, distance, id_col, text_col)
+        return found.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+
+    return without(docs, F.col(id_col), settled(docs.sparkSession, "near-duplicates", others))

@@ -14,12 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questline.llm.frames import shared_dir, written
+from questline.llm.frames import SLOTS, shared_dir, written
 
-# Digests seen more than once fall into this many slots.  The set of used slots is
-# at most this large whatever the input, so it can be broadcast; it spares the
-# rows in other slots the shuffle.
-SLOTS = 1 << 20
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
