@@ -23,6 +23,8 @@ from questline.llm.frames import mapped_schema
 ORDER = 3
 # Texts per language from which the counts are taken.
 TRAINING_TEXTS = 1000
+# So many times the wanted texts are ranked to pick them; the surplus makes up for empty texts.
+RANKED_SHARE = 4
 UNKNOWN = "und"
 # Bytes scored at once.
 BLOCK = 1 << 19
@@ -94,11 +96,18 @@ def count_contexts(labelled: DataFrame, text_col: str, lang_col: str) -> DataFra
 
 
 def training_sample(labelled: DataFrame, per_language: int, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """At most ``per_language`` texts of each language, picked by a hash of the id."""
-    known = labelled.filter(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull() & (F.length(text_col) > 0))
-    order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    chosen = known.select(id_col, lang_col).withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
-    return labelled.join(F.broadcast(chosen.select(id_col).distinct()), id_col, "left_semi").filter(F.col(lang_col).isNotNull())
+    """At most ``per_language`` texts of each language, picked by a hash of the id.
+
+    Only rows whose hash is low for the size of their language are ranked,
+    so that a language's ranking stays small however many texts it has.
+    """
+    named = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.length(text_col).alias("length")).filter("lang IS NOT NULL")
+    sizes = named.groupBy("lang").agg(F.count("*").alias("size"))  # one row per language, like the model's columns
+    low = (F.xxhash64("id") / 2.0**64 + 0.5) * F.col("size") <= RANKED_SHARE * per_language
+    ranked = named.filter("id IS NOT NULL AND length > 0").join(F.broadcast(sizes), "lang").filter(low)
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    chosen = ranked.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language).select(F.col("id").alias(id_col))
+    return labelled.join(F.broadcast(chosen.distinct()), id_col, "left_semi").filter(F.col(lang_col).isNotNull())
 
 
 def fit(labelled: DataFrame, per_language: int = TRAINING_TEXTS, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
