@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from questline import schemas
-from questline.operators import catalog, churn, engagement, experiment, quality, reports, segments, star
+from questline.operators import catalog, churn, engagement, experiment, forecast, presence, quality, reports, segments, star
 from questline.plans import stages
 from questline.plans.inputs import open_star
 from questline.session import new_work_dir, reliable_checkpoint
@@ -84,6 +84,14 @@ def approx_daily_active(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.approx_daily_active(star.session_rows(events))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return presence.cohort_retention(open_star(spark, data_dir).inputs.events)
+
+
+def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return presence.peak_concurrency(open_star(spark, data_dir).inputs.events)
+
+
 # ------------------------------------------------------------- experiment
 
 
@@ -172,6 +180,10 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_scores(players, model)
 
 
+def churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.churn_forecast(open_star(spark, data_dir).inputs.events)
+
+
 # ------------------------------------------------------------ segmentation
 
 

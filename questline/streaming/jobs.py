@@ -5,7 +5,7 @@ keeps its own checkpoint, so it can stop and resume without losing or
 repeating a row.  Sessions are appended through Spark's file sink, which
 commits each micro-batch exactly once; aggregates are Spark streaming
 aggregations in update mode whose changed rows are upserted by batch id;
-de-duplication checks each batch against the last day of written arrivals.
+de-duplication checks each batch against the written events of the same days.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ SESSION_COLUMNS = [
     "player_id", "game", "timestamp", "date", "hour", "day_of_week", "week", "month", "is_weekend", "platform",
     "region", "player_type", "duration_mins",
 ]
-# How long after its first copy an event's identity is remembered.
+# Column by which the written events are partitioned.
 _EVENT_DAY = "event_day"
 
 
@@ -222,7 +222,6 @@ def start_dedupe_events(
 ) -> StreamingQuery:
     """Append each event once, with its first arrival time.
 
-    Per micro-batch: the earliest copy of each event in the batch (a grouped
     Per micro-batch: the earliest copy of each event in the batch (a grouped
     min, combined map-side), minus events already written (a null-safe
     anti-join on the ten identity columns).  Copies of an event share its
