@@ -145,6 +145,20 @@ def test_repeated_lines(spark, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_repeated_long_lines(spark):
+    line = " ".join(f"w{i}" for i in range(51))
+    signs = "".join(chr(0x4E00 + i) for i in range(101))
+    texts = [
+        (1, line), (2, line), (3, f"above\n{line}\nbelow"), (4, f"own words {line}"), (5, f"{line[:-3]}other end\nlast"),
+        (6, signs), (7, f"x\n{signs}"), (8, f"  {line}\t\n"),
+    ]
+    found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in line_dedup.without_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == {
+        1: (line, 1, 0), 2: ("", 1, 1), 3: ("above\nbelow", 3, 1), 4: (f"own words {line}", 1, 0), 5: (" w48 w49 other end\nlast", 2, 1),
+        6: (signs, 1, 0), 7: ("x", 2, 1), 8: (f"  {line}\t\n", 2, 0),
+    }
+
+
 # Credentials and personal data below are made up for the test.
 
 
