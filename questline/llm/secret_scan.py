@@ -30,23 +30,37 @@ FEATURES = [
 
 
 def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """Every candidate with its word number, path and neighbouring words."""
+    """Every candidate with its place (``word_no``, and ``run_no`` within the word), path, and what stands around it.
+
+    ``before`` reaches back to the candidate before it in the same word, or
+    else over the two words before; ``after`` likewise to the next one or over
+    the next word.  So a long word with many candidates, such as minified
+    JSON, is not copied for each.
+    """
     words = F.split(F.coalesce(F.col(text_col), F.lit("")), r"\s+", -1)
     long_ones = F.filter(
         F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0))), lambda i: F.length(F.get("words", i)) >= SHORTEST
     )
-    near = [F.coalesce(F.get("words", F.col("word_no") + k), F.lit("")) for k in (-2, -1, 0, 1)]
+    runs, gaps = F.col("runs"), F.col("gaps")
+
+    def run_at(run: Column, i: Column) -> Column:
+        before = F.when(i == 0, F.concat_ws(" ", "at.before_words", F.get(gaps, i))).otherwise(F.concat(F.get(runs, i - 1), F.get(gaps, i)))
+        after = F.when(i == F.size(runs) - 1, F.concat_ws(" ", F.get(gaps, i + 1), "at.after")).otherwise(F.get(gaps, i + 1))
+        return F.struct(i.alias("run_no"), before.alias("before"), run.alias("candidate"), after.alias("after"))
+
     return (
         docs.select(F.col(id_col), F.coalesce(F.col(path_col), F.lit("")).alias("path"), words.alias("words"))
         .select(id_col, "path", "words", long_ones.alias("places"))
-        # Only the few words needed go on with each finding.
+        # Only the few words needed go on with each long one.
         .select(id_col, "path", F.explode(F.transform("places", lambda i: F.struct(
             i.alias("word_no"), F.slice("words", F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2))).alias("before_words"),
             F.get("words", i).alias("word"), F.coalesce(F.get("words", i + 1), F.lit("")).alias("after")))).alias("at"))
         .select(
-            id_col, "path", "at.word_no", F.array_join("at.before_words", " ").alias("before"), "at.word", "at.after",
-            F.regexp_extract("at.word", CANDIDATE, 0).alias("candidate"),
+            id_col, "path", "at", F.regexp_extract_all("at.word", F.lit(CANDIDATE), F.lit(0)).alias("runs"),
+            F.split("at.word", CANDIDATE, -1).alias("gaps"),
         )
+        .select(id_col, "path", F.col("at.word_no").alias("word_no"), F.explode(F.transform(runs, run_at)).alias("run"))
+        .select(id_col, "path", "word_no", "run.*")
         .filter(F.col("candidate").rlike("[0-9]"))
     )
 
@@ -81,15 +95,15 @@ def with_features(found: DataFrame, words: DataFrame) -> DataFrame:
         "dictionary_share": F.coalesce(F.col("covered") / F.length("candidate"), F.lit(0.0)),
         "sample_path": F.col("path").rlike(SAMPLE_PATHS).cast("double"),
         "path_depth": F.regexp_count("path", F.lit("/")).cast("double"),
-        "credential_before": F.concat_ws(" ", "before", "word").rlike(CREDENTIAL_WORDS).cast("double"),
-        "assigned": F.concat_ws(" ", "before", "word").rlike("[=:]").cast("double"),
-        "quoted": F.col("word").rlike("[\"'`]").cast("double"),
+        "credential_before": F.concat("before", "candidate").rlike(CREDENTIAL_WORDS).cast("double"),
+        "assigned": F.concat("before", "candidate").rlike("[=:].").cast("double"),
+        "quoted": (F.col("before").rlike("[\"'`]$") | F.col("after").rlike("^[\"'`]")).cast("double"),
     }
     return found.join(covered, "candidate", "left").withColumns(columns).drop("covered")
 
 
 def scan(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source", trees: int = 40, seed: int = 7) -> DataFrame:
-    """Judge every finding in ``docs``: ``id_col``, ``word_no``, ``candidate``, ``probability``, ``is_secret``.
+    """Judge every finding in ``docs``: ``id_col``, ``word_no``, ``run_no``, ``candidate``, ``probability``, ``is_secret``.
 
     ``labelled`` holds rows of ``findings`` with a ``label`` (1: a secret, 0:
     a false positive), few enough to train on.  If all have one label, every
@@ -109,6 +123,6 @@ def scan(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col:
         forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=seed).fit(training)
         judged = forest.transform(assembler.transform(judged))
         probability = vector_to_array("probability")[1]
-    return judged.select(id_col, "word_no", "candidate", probability.alias("p")).select(
-        id_col, "word_no", "candidate", F.col("p").alias("probability"), (F.col("p") >= 0.5).alias("is_secret")
+    return judged.select(id_col, "word_no", "run_no", "candidate", probability.alias("p")).select(
+        id_col, "word_no", "run_no", "candidate", F.col("p").alias("probability"), (F.col("p") >= 0.5).alias("is_secret")
     )

@@ -177,6 +177,19 @@ def test_secret_scan_drops_false_positives(spark):
     assert secret_scan.scan(fresh.limit(0), labelled).count() == 0
 
 
+def test_every_secret_of_a_word_is_found(spark):
+    key, token = "wJalr0UtnFEMI/K7MDENG+made1up", "0123456789abcdef0123"
+    texts = [
+        (1, f'x {{"aws_secret_access_key":"{key}","token":"{token}"}} y'), (2, f"https://made-up.example/a/long/path/without/digits?token={token}"),
+        (3, f'a b c "{key}", d'),
+    ]
+    found = secret_scan.findings(spark.createDataFrame(texts, "doc_id long, text string").withColumn("source", F.lit("src"))).collect()
+    assert {(r.doc_id, r.word_no, r.run_no, r.before, r.candidate, r.after) for r in found} == {
+        (1, 1, 1, 'aws_secret_access_key":"', key, '","token":"'), (1, 1, 2, f'{key}","token":"', token, '"} y'),
+        (2, 0, 1, "example/a/long/path/without/digits?", f"token={token}", " "), (3, 3, 0, 'b c "', key, '", d'),
+    }
+
+
 def test_personal_data(spark, docs):
     rows = [(["call", "555-010-1234", "now"], ["O", "B-contact", "O"]), (["call", "(555)", "010-9999"], ["O", "B-contact", "I-contact"]), (["version", "2.0", "of"], ["O", "O", "O"]), (["in", "1999", "at"], ["O", "O", "O"])] * 5
     model = personal_data.train(spark.createDataFrame(rows, "words array<string>, tags array<string>"))
