@@ -9,14 +9,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from questline.llm import bpe_codec, decontaminate, language_id, simhash, stream_dedup
 from questline.llm.frames import written
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without a letter go."""
-    found = language_id.identify(docs, language_id.fit(docs))
+    """Documents whose language can be told; texts without a letter go, and only those if no document has a language label."""
+    model = language_id.fit(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     return found.filter(found.lang_pred != language_id.UNKNOWN).select(*docs.columns)
 
 

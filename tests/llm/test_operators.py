@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from questline.llm import bpe_codec, components, decontaminate, language_id, line_dedup, personal_data, secret_scan, sequence_files, simhash, stream_dedup, token_counts
 
 from . import brute
@@ -135,6 +136,13 @@ def test_language_of_odd_texts(docs, empty):
     assert {r.lang_pred for r in language_id.identify(docs, None).collect()} == {"und"}
 
 
+def test_unlabelled_corpus_keeps_its_texts(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identified(spark, unlabelled, "")
+    assert kept.columns == unlabelled.columns
+    assert {r.doc_id for r in kept.collect()} == {i for i, text in DOCS if any(map(str.isalpha, text or ""))}
+
+
 def test_repeated_lines(spark, empty):
     texts = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\nd\ny"), (3, "b\nc\nd\nnew"), (4, "\n\n\n\n"), (5, "a\nb"), (6, None), (7, "r\nr\nr\nr\nr"), (8, "\n\n\n\n")]
     table = spark.createDataFrame(texts, "doc_id long, text string")
