@@ -226,7 +226,7 @@ def start_dedupe_events(
     min, combined map-side), minus events already written (a null-safe
     anti-join on the ten identity columns).  Copies of an event share its
     timestamp, so only the event days of the batch are read back, however late
-    a copy comes.  The append is committed by batch id, so a replayed batch
+    a copy comes; events without a timestamp count as a day of their own.  The append is committed by batch id, so a replayed batch
     writes nothing.
     """
     log = UpsertLog(spark, sink_dir, tuple(schemas.EVENT_IDENTITY), partition_by=(_EVENT_DAY,))
@@ -241,7 +241,8 @@ def start_dedupe_events(
         if not days:
             return
         try:
-            written = log.read_all(where=F.col(_EVENT_DAY).isin(days))
+            own_days = F.col(_EVENT_DAY).isin([d for d in days if d is not None])
+            written = log.read_all(where=own_days | F.col(_EVENT_DAY).isNull() if None in days else own_days)
         except FileNotFoundError:
             written = None
         if written is not None:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from questline.operators import experiment, segments
 from questline.plans import jobs
@@ -64,3 +65,15 @@ def test_late_copies_are_dropped_by_the_stream(spark, sf0001, scratch):
     streams.start_dedupe_events(spark, landing, f"{scratch}/out", f"{scratch}/state", max_files_per_trigger=1).awaitTermination()
     written = streams.read_dedupe_events(spark, f"{scratch}/out")
     assert sorted(map(str, written.collect())) == sorted(map(str, first.collect()))
+
+
+def test_copies_without_a_timestamp_are_dropped_by_the_stream(spark, sf0001, scratch):
+    events = jobs.read_events(spark, sf0001).limit(3)
+    undated = events.limit(1).withColumn("timestamp", F.lit(None).cast("timestamp_ntz"))
+    landing = f"{scratch}/in"
+    for batch in (undated, undated.unionByName(events), undated):
+        batch.coalesce(1).write.mode("append").parquet(landing)
+    streams.start_dedupe_events(spark, landing, f"{scratch}/out", f"{scratch}/state", max_files_per_trigger=1).awaitTermination()
+    written = streams.read_dedupe_events(spark, f"{scratch}/out")
+    assert written.filter("timestamp IS NULL").count() == 1
+    assert written.filter("timestamp IS NOT NULL").count() == events.drop("received_at").distinct().count()
