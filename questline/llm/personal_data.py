@@ -3,16 +3,19 @@
 The patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers with a country code.  The CRF reads the shapes of words (``000-0000``)
 and adds ``contact`` (phone numbers in other forms) and ``identity`` (personal
-numbers).  It is trained from a small labelled table, and whole batches are
-decoded at once by Viterbi in NumPy.
+numbers).  It is trained from a small labelled table.  All words of a batch
+are scored at once in NumPy; those that can be more than plain text are decoded
+by Viterbi.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +35,9 @@ IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 ANY = re.compile(r"[0-9@]")
-NUMBER_WORD = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
+WORD = re.compile(r"\S+")
+# Words scored at once.
+BLOCK_WORDS = 1 << 17
 EDGES = ".,;:!?\"'"
 
 Span = tuple[str, int, int]
@@ -69,8 +74,11 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+@lru_cache(1 << 12)
 def shape(word: str) -> str:
     """Digits as 0, letters as one x or X per run, other signs as they are; at most 24 signs."""
+    if word.isalpha() and word.islower():
+        return "x"
     return re.sub(r"X+", "X", re.sub(r"x+", "x", re.sub(r"[^\W\d_]", lambda m: "X" if m[0].isupper() else "x", re.sub("[0-9]", "0", word[:40]))))[:24]
 
 
@@ -166,48 +174,91 @@ def _around(words: list[str], i: int) -> tuple[str, str, str]:
     return words[i - 1] if i else "", words[i], words[i + 1] if i + 1 < len(words) else ""
 
 
-def number_chains(text: str) -> list[list[tuple[int, int]]]:
-    """Runs of neighbouring words with digits.  Only such words can be tagged, so each run is a chain of its own."""
-    chains: list[list[tuple[int, int]]] = []
-    for m in NUMBER_WORD.finditer(text):
-        if chains and text[chains[-1][-1][1] : m.start()].isspace():
-            chains[-1].append(m.span())
-        else:
-            chains.append([m.span()])
-    return chains
+class WordNumbers(dict):
+    """Numbers the words met, and keeps what their scores need: features of the word itself, and its shape's number.
 
+    Shapes that stand in no trained pair share number 0.
+    """
 
-def _neighbour(text: str, start: int, end: int) -> tuple[str, str]:
-    """The words before and after a word, as far as 40 characters show them."""
-    before, after = text[max(0, start - 40) : start].split(), text[end : end + 40].split()
-    return before[-1] if before else "", after[0] if after else ""
+    def __init__(self, model: ChainModel):
+        self.model = model
+        pairs = [(f[0], *f[2:].split(" "), i) for f, i in model.index.items() if f[0] in "lr"]
+        self.shapes = {s: i for i, s in enumerate(sorted({s for _, a, b, _ in pairs for s in (a, b)}), 1)}
+        self.pairs = {kind: np.zeros((len(self.shapes) + 1,) * 2, np.int32) for kind in "lr"}
+        for kind, a, b, i in pairs:
+            self.pairs[kind][self.shapes[a], self.shapes[b]] = i
+        self.rows = array("q")
+
+    def __missing__(self, word: str) -> int:
+        own, _, _, digits, before = word_features(word, word, "")
+        get = self.model.index.get
+        self.rows.extend((get(own, 0), get(digits, 0), get(before, 0), self.shapes.get(own[2:], 0)))
+        self[word] = number = len(self.rows) // 4 - 1
+        return number
+
+    def scores(self, words: list[str]) -> np.ndarray:
+        """Scores of all words but the first and the last, which are only neighbours."""
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        own, digits, before, shapes = np.array(self.rows).reshape(-1, 4)[numbers].T
+        left, right, emit = self.pairs["l"][shapes[:-2], shapes[1:-1]], self.pairs["r"][shapes[1:-1], shapes[2:]], self.model.emit
+        return emit[own[1:-1]] + emit[digits[1:-1]] + emit[before[:-2]] + emit[left] + emit[right]
+
+
+def undecided(scores: np.ndarray, move: np.ndarray, real: np.ndarray) -> np.ndarray:
+    """Which ``real`` words may have another tag than O on the best path; all others are O for certain.
+
+    A run of tagged words is on the best path only if it gains over O
+    throughout.  So a word can be tagged only if some run that holds it has a
+    positive sum of the most that each word, and each move, can gain.
+    """
+    inner = move[1:, 1:].max() - move[0, 0]
+    ends = move[0, 1:].max() + move[1:, 0].max() - 2 * move[0, 0]
+    most = np.where(real, (scores[:, 1:] - scores[:, :1]).max(1) + inner, -1e5)
+    sums = np.concatenate([[0], np.cumsum(most)])
+    best = np.maximum.accumulate(sums[:0:-1])[::-1] - np.minimum.accumulate(sums[:-1])
+    return real & (best + ends - inner >= -1e-3)
 
 
 def added_spans(texts: list[str], known: list[list[Span]], model: ChainModel) -> list[list[Span]]:
     """Spans that the CRF finds in each text and that touch no ``known`` one."""
-    where, scores = [], []
-    for i, text in enumerate(texts):
-        for chain in number_chains(text) if ANY.search(text) else ():
-            features = []
-            for start, end in chain:
-                before, after = _neighbour(text, start, end)
-                features.append(word_features(before, text[start:end], after))
-            where.append((i, chain))
-            scores.append(model.scores(features))
     found: list[list[Span]] = [[] for _ in texts]
-    for (i, chain), tags in zip(where, model.decode(scores)):
-        open_span: list | None = None
-        for (start, end), tag in zip(chain, [TAGS[t] for t in tags]):
-            if tag[0] == "I" and open_span and open_span[0] == tag[2:]:
-                open_span[2] = end
-            elif tag != "O":
-                open_span = [tag[2:], start, end]
-                found[i].append(open_span)
-            else:
-                open_span = None
+    numbers, low = WordNumbers(model), 0
+    while low < len(texts):
+        words, starts, high = [""], [], low
+        while high < len(texts) and len(words) < BLOCK_WORDS:
+            starts.append(len(words) - 1)
+            words += texts[high].split()
+            words.append("")  # nothing stands before or after a text
+            high += 1
+        words.append("")
+        scores = numbers.scores(words)
+        at = np.flatnonzero(undecided(scores, model.move, np.fromiter(map(bool, words[1:-1]), bool, len(words) - 2)))
+        chains = np.split(at, np.flatnonzero(np.diff(at) > 1) + 1) if len(at) else []
+        tagged: dict[int, list[tuple[int, str]]] = {}
+        for chain, tags in zip(chains, model.decode([scores[c] for c in chains])):
+            if tags.any():
+                i = int(np.searchsorted(starts, chain[0], "right")) - 1
+                tagged.setdefault(i, []).extend((int(w) - starts[i], TAGS[t]) for w, t in zip(chain, tags) if t)
+        for i, tags in tagged.items():
+            found[low + i] = _joined([m.span() for m in WORD.finditer(texts[low + i])], tags)
+        low = high
     return [_trimmed(text, spans, taken) for text, spans, taken in zip(texts, found, known)]
 
 
+def _joined(places: list[tuple[int, int]], tags: list[tuple[int, str]]) -> list:
+    """Spans of the tagged words, given as word number and tag in order."""
+    spans: list[list] = []
+    last = -2
+    for word, tag in tags:
+        start, end = places[word]
+        if tag[0] == "I" and last == word - 1 and spans[-1][0] == tag[2:]:
+            spans[-1][2] = end
+        else:
+            spans.append([tag[2:], start, end])
+        last = word
+    return spans
+
+
 def _trimmed(text: str, spans: list, taken: list[Span]) -> list[Span]:
     out, taken, k = [], sorted((s, e) for _, s, e in taken), 0
     for kind, start, end in spans:

@@ -208,3 +208,17 @@ def test_personal_data(spark, docs):
         ("email", "a.b@c.example.org"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-7777"), ("contact", "555-010-4321")
     ]
     assert found[0].spans == "" and found[0].n_email == 0
+
+
+def test_words_without_digits_are_tagged(spark):
+    rows = [(["number", "AB", "12", "34", "C", "is"], ["O", "B-identity", "I-identity", "I-identity", "I-identity", "O"]), (["the", "Page", "12", "of", "it"], ["O"] * 5), (["A", "word", "OF", "it"], ["O"] * 4)] * 5
+    model = personal_data.train(spark.createDataFrame(rows, "words array<string>, tags array<string>"))
+    texts = ["my number AB 56 78 C is here", "", "A word OF it", "the Page 34 of it, number AB 11 22 C"]
+    found = personal_data.added_spans(texts, [[] for _ in texts], model)
+    assert [[(k, t[a:b]) for k, a, b in spans] for t, spans in zip(texts, found)] == [[("identity", "AB 56 78 C")], [], [], [("identity", "AB 11 22 C")]]
+    # The same tags as from decoding every word.
+    words = " ".join(texts).split()
+    scores = model.scores([personal_data.word_features(*personal_data._around(words, i)) for i in range(len(words))])
+    assert np.allclose(scores, personal_data.WordNumbers(model).scores(["", *words, ""]))
+    maybe = personal_data.undecided(scores, model.move, np.ones(len(words), bool))
+    assert not model.decode([scores])[0][~maybe].any()
