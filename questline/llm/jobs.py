@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questline.llm import bpe_codec, decontaminate, language_id, sequence_files, simhash, stream_dedup
+from questline.llm import bpe_codec, decontaminate, fill_middle, language_id, sequence_files, simhash, stream_dedup, suffix_index
 from questline.llm import line_dedup as repeated_lines
 from questline.llm import token_counts as counts
 
@@ -69,3 +69,17 @@ def sequence_output(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without line passages that stand earlier in the corpus."""
     return repeated_lines.without_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document rearranged for fill-in-the-middle training, and of the text restored from that."""
+    made = fill_middle.restored(fill_middle.fill_in_middle(_table(spark, data_dir, "documents")))
+    digests = [F.sha2(column, 256).alias(f"{name}_sha256") for column, name in (("output", "output"), ("restored", "restored"))]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in passages of 400 bytes that occur again, and a digest of the rest."""
+    found = suffix_index.without_repeated_passages(_table(spark, data_dir, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
