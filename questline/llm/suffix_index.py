@@ -26,6 +26,7 @@ from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,49 +82,73 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def runs_of(data: bytes, length: int, piece: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of stretches with the same name: ``start``, ``n``, ``name``, ``whole``, ``inner``.
+def _naming_pieces(pieces: np.ndarray, names: np.ndarray, start: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Positions of the first, second and last naming piece of each run, and whether there is a second."""
+    covered = np.diff(start, append=len(names)) + width - 1  # pieces of each run, laid end to end
+    first = np.cumsum(covered) - covered
+    places = np.repeat(start - first, covered) + np.arange(int(covered.sum()))
+    named = np.flatnonzero(pieces[places] == np.repeat(names[start], covered))
+    at = np.searchsorted(named, first)
+    last = np.append(at[1:], len(named)) - 1
+    return *(places[named[i]] for i in (at, np.minimum(at + 1, last), last)), last > at
 
-    ``whole`` is a fingerprint of all text that the run covers.  ``inner``
-    says that the naming piece stands in it more than once, so stretches of
-    the run may equal each other.
+
+def runs_of(texts: list[bytes], length: int, piece: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of stretches with the same name: ``text`` (number), ``start``, ``n``, ``name``, ``whole``, ``period``.
+
+    ``whole`` is a fingerprint of all text that the run covers.  ``period``
+    tells after how many bytes every stretch of the run repeats: 0 for never,
+    -1 if some may repeat, as the naming piece stands in the run more than
+    once.  The texts are hashed as one, and stretches across their borders
+    left out.
     """
-    text, width = np.frombuffer(data, np.uint8), length - piece + 1
-    for low in range(0, len(text) - length + 1, SEGMENT):
-        part = text[low : low + SEGMENT + length - 1]
+    data, width = np.frombuffer(b"".join(texts), np.uint8), length - piece + 1
+    ends = np.cumsum([len(t) for t in texts])
+    begins = ends - [len(t) for t in texts]
+    for low in range(0, len(data) - length + 1, SEGMENT):
+        part = data[low : low + SEGMENT + length - 1]
         pieces = Fingerprints(part, BASES[0], SEGMENT + length).every(piece)
         names = _lowest(pieces, width)
-        start = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
-        n, name = np.diff(start, append=len(names)), names[start]
-        covered = n + width - 1  # pieces of each run, laid end to end
-        first = np.cumsum(covered) - covered
-        places = np.repeat(start - first, covered) + np.arange(int(covered.sum()))
-        named = np.add.reduceat(pieces[places] == np.repeat(name, covered), first, dtype=np.int64)
-        end = start + (n if piece < length else 1) + length - 1
-        whole = Fingerprints(part, BASES[1], SEGMENT + length).of(start, end)
-        yield start + low, n, name.view(np.int64), whole.view(np.int64), named > 1
+        borders = np.concatenate([[0], begins - low, ends - length + 1 - low])
+        changes = np.flatnonzero(names[1:] != names[:-1]) + 1
+        start = np.unique(np.concatenate([changes, borders[(borders >= 0) & (borders < len(names))]]))
+        last = np.append(start[1:], len(names))
+        first_piece, _, last_piece, again = _naming_pieces(pieces, names, start, width)
+        # Where naming pieces repeat, the text from the first to the last is mostly periodic: a run of its own.
+        inner = np.concatenate([first_piece[again], last_piece[again] + piece - length + 1])
+        fits = (inner > np.tile(start[again], 2)) & (inner < np.tile(last[again], 2))
+        start = np.union1d(start, inner[fits])
+        n, text = np.diff(start, append=len(names)), np.searchsorted(ends, start + low, "right")
+        inside = start + low + length <= ends[text]
+        first_piece, second_piece, _, again = _naming_pieces(pieces, names, start, width)
+        start, n, text, again, period = (x[inside] for x in (start, n, text, again, second_piece - first_piece))
+        if not len(start):
+            continue
+        name = names[start]
+        prints, end = Fingerprints(part, BASES[1], SEGMENT + length), start + n + length - 1
+        periodic = again & (n >= 2 * period) & (prints.of(start, end - period) == prints.of(start + period, end))
+        whole = prints.of(start, end if piece < length else start + length)
+        yield text, start + low - begins[text], n, name.view(np.int64), whole.view(np.int64), np.where(periodic, period, -again.astype(np.int32))
 
 
 def sampled_suffixes(texts: DataFrame, length: int, piece: int) -> DataFrame:
     """Index entries of ``texts`` (``key``, ``data``), unsorted."""
-    schema = mapped_schema(texts, ["key"], "start int, n int, name long, whole long, inner boolean")
-    types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()]
+    schema = mapped_schema(texts, ["key"], "start int, n int, name long, whole long, period int")
+    types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32()]
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 512) for i in range(0, len(batch), 512)):
-                found = [(i, run) for i, data in enumerate(part.column(1)) for run in runs_of(data.as_py(), length, piece)]
-                if found:
-                    rows = np.repeat([i for i, _ in found], [len(run[0]) for _, run in found])
-                    columns = [pa.array(np.concatenate(c), t) for c, t in zip(zip(*(run for _, run in found)), types)]
-                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), *columns], names=schema.names)
+                for text, *run in runs_of(part.column(1).to_pylist(), length, piece):
+                    columns = [pa.array(values, t) for values, t in zip(run, types)]
+                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(text)), *columns], names=schema.names)
 
     return texts.filter(F.octet_length("data") >= length).select("key", "data").mapInArrow(sample, schema)
 
 
 def _compared(batch: pa.RecordBatch, before: tuple | None, after: tuple | None) -> pa.RecordBatch:
     """``batch`` with the outcome of comparing each entry with both neighbours; None is an unknown neighbour."""
-    name, whole, inner = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("name", "whole", "inner"))
+    name, whole, period = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("name", "whole", "period"))
     name, whole = (np.concatenate([[(before or (0, 0))[i]], x, [(after or (0, 0))[i]]]) for i, x in enumerate((name, whole)))
     same_name = name[1:] == name[:-1]
     equal = same_name & (whole[1:] == whole[:-1])
@@ -131,12 +156,12 @@ def _compared(batch: pa.RecordBatch, before: tuple | None, after: tuple | None)
     for end, neighbour in ((0, before), (-1, after)):
         if neighbour is None:
             equal[end], apart[end] = False, True
-    copied = equal[1:] | equal[:-1]
-    unclear = apart[1:] | apart[:-1] | (inner & ~copied)
+    copied = equal[1:] | equal[:-1] | (period > 0)
+    unclear = apart[1:] | apart[:-1] | ((period < 0) & ~copied)
     return pa.RecordBatch.from_arrays([*batch.columns, pa.array(copied), pa.array(unclear)], names=[*ENTRY, "copied", "unclear"])
 
 
-ENTRY = ["key", "start", "n", "name", "whole", "inner"]
+ENTRY = ["key", "start", "n", "name", "whole", "period"]
 
 
 def merged_array(parts: Iterable[DataFrame]) -> DataFrame:
@@ -213,8 +238,9 @@ def repeated_spans(batches: Iterable[DataFrame], length: int) -> DataFrame:
     texts, found = reduce(DataFrame.unionByName, texts), index.matches()
     spans = [_spans(found.filter("copied"), length)]
     for piece in sizes[1:]:
-        # Cut the unclear runs out of their texts, and index them under longer pieces.
-        runs = found.filter("unclear").select("key", "start", "n").distinct()
+        # Cut the unclear runs out of their texts, and index them under longer pieces.  One period stands for all.
+        n = F.when(F.col("period") > 0, F.col("period")).otherwise(F.col("n"))
+        runs = found.filter("unclear").select("key", "start", n.alias("n")).distinct()
         data = F.substring("data", F.col("start") + 1, F.col("n") + length - 1)
         cut = F.struct("key.row", (F.col("key.at") + F.col("start")).alias("at"))
         texts = written(texts.join(runs, "key").select(cut.alias("key"), data.alias("data")), "unclear-texts")
@@ -223,7 +249,7 @@ def repeated_spans(batches: Iterable[DataFrame], length: int) -> DataFrame:
     # Single stretches now: a repeated name is a repeat, and only neighbours in different tasks have not met.
     borders = found.filter("unclear AND NOT copied")
     repeated = found.filter("unclear").groupBy("name", "whole").agg(F.count("*").alias("entries")).filter("entries > 1")
-    spans.append(_spans(borders.join(repeated, ["name", "whole"], "left_semi").unionByName(borders.filter("inner")), length))
+    spans.append(_spans(borders.join(repeated, ["name", "whole"], "left_semi"), length))
     return reduce(DataFrame.unionByName, spans)
 
 
@@ -254,29 +280,31 @@ def without_repeated_passages(docs: DataFrame, length: int = 400, batches: int =
         for batch in batches:
             for part in (batch.slice(i, 512) for i in range(0, len(batch), 512)):
                 texts = [t.encode("utf-8", "surrogatepass") for t in texts_of(part.column(1))]
-                removed = [_joined(spans or []) for spans in part.column(2).to_pylist()]
-                kept = [b"".join(t[low:high] for low, high in _between(spans, len(t))) for t, spans in zip(texts, removed)]
-                columns = [pa.array(map(len, texts), pa.int64()), pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), pa.array(kept, pa.binary())]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=schema.names)
+                removed = _joined(part.column(2))
+                kept = [_without(text, spans) if spans else text for text, spans in zip(texts, removed.to_pylist())]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(map(len, texts), pa.int64()), removed, pa.array(kept, pa.binary())], names=schema.names
+                )
 
     joined = docs.select(id_col, text_col, _row(id_col, text_col).alias("row")).join(spans, "row", "left")
     return joined.select(id_col, text_col, "spans").mapInArrow(cut, schema)
 
 
-def _joined(spans: list[dict]) -> list[dict]:
-    """Overlapping and touching spans as one."""
-    out: list[dict] = []
-    for span in sorted(spans, key=lambda s: s["start"]):
-        if out and span["start"] <= out[-1]["end"]:
-            out[-1]["end"] = max(out[-1]["end"], span["end"])
-        else:
-            out.append(span)
-    return out
-
-
-def _between(spans: list[dict], size: int) -> Iterator[tuple[int, int]]:
-    low = 0
-    for span in spans:
-        yield low, span["start"]
-        low = span["end"]
-    yield low, size
+def _joined(spans: pa.ListArray) -> pa.ListArray:
+    """Each text's spans in order, overlapping and touching ones as one; none where there is null."""
+    counts = pc.fill_null(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False)
+    text, flat = np.repeat(np.arange(len(spans)), counts) << 32, spans.flatten()
+    start, end = (text + flat.field(i).to_numpy() for i in (0, 1))
+    order = np.argsort(start)
+    start, end = start[order], np.maximum.accumulate(end[order])
+    opens = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]])[: len(start)])
+    start, end = start[opens], end[np.append(opens[1:], len(start))[: len(opens)] - 1]
+    offsets = np.searchsorted(start, np.arange(len(spans) + 1) << 32)
+    low = (1 << 32) - 1
+    fields = [pa.array(values & low, pa.int32()) for values in (start, end)]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(fields, ["start", "end"]))
+
+
+def _without(text: bytes, spans: list[dict]) -> bytes:
+    borders = [0, *(border for span in spans for border in (span["start"], span["end"])), len(text)]
+    return b"".join(text[low:high] for low, high in zip(borders[::2], borders[1::2]))
