@@ -26,8 +26,9 @@ TRAINING_TEXTS = 1000
 # So many times the wanted texts are ranked to pick them; the surplus makes up for empty texts.
 RANKED_SHARE = 4
 UNKNOWN = "und"
-# Bytes scored at once.
+# Bytes scored at once, and texts turned into Python objects at once.
 BLOCK = 1 << 19
+SLICE = 512
 
 
 @dataclass
@@ -149,23 +150,25 @@ def fit(labelled: DataFrame, per_language: int = TRAINING_TEXTS, id_col: str = "
         every_cost = np.concatenate([every_cost, level])
         offset += len(seen)
         node_of_shorter = node
-    return LanguageModel(languages, code[1:], node.astype(np.int32), every_cost.astype(np.float32))
+    return LanguageModel(languages, code[1:].astype(np.int16), node.astype(np.int32), every_cost.astype(np.float32))
 
 
-def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``lang_pred`` and ``score`` of every text, after all columns of ``docs`` but those two.
+def identify(
+    docs: DataFrame, model: LanguageModel | None, text_col: str = "text", lang_pred: str = "lang_pred", score: str = "score"
+) -> DataFrame:
+    """The columns ``lang_pred`` and ``score`` of every text, after all other columns of ``docs``.
 
     ``score`` is the share of the best language if all were equally likely
     beforehand.  A null text, or one without a letter, is ``und`` with score
     0; so is every text without a model.  Ties go to the first language by
     name.  One row per input row.
     """
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    schema = mapped_schema(docs, kept, "lang_pred string, score double")
+    kept = [c for c in docs.columns if c not in (lang_pred, score)]
+    schema = mapped_schema(docs, kept, f"`{lang_pred}` string, `{score}` double")
     at = kept.index(text_col)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, SLICE) for whole in batches for i in range(0, len(whole), SLICE)):
             texts = texts_of(batch.column(at))
             named = [i for i, t in enumerate(texts) if model is not None and any(map(str.isalpha, t))]
             langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))

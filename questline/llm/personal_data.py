@@ -65,7 +65,7 @@ def pattern_spans(text: str) -> list[Span]:
     if not ANY.search(text):
         return []
     spans = [("email", *s) for s in _emails(text)]
-    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and _passes_luhn(digits):
@@ -76,10 +76,11 @@ def pattern_spans(text: str) -> list[Span]:
 
 @lru_cache(1 << 12)
 def shape(word: str) -> str:
-    """Digits as 0, letters as one x or X per run, other signs as they are; at most 24 signs."""
+    """Digits as 0, letters as one x or X per run, other signs as they are; of over 24 signs the first and last 12."""
     if word.isalpha() and word.islower():
         return "x"
-    return re.sub(r"X+", "X", re.sub(r"x+", "x", re.sub(r"[^\W\d_]", lambda m: "X" if m[0].isupper() else "x", re.sub("[0-9]", "0", word[:40]))))[:24]
+    signs = re.sub(r"X+", "X", re.sub(r"x+", "x", re.sub(r"[^\W\d_]", lambda m: "X" if m[0].isupper() else "x", re.sub("[0-9]", "0", word))))
+    return signs if len(signs) <= 24 else signs[:12] + signs[-12:]
 
 
 def word_features(before: str, word: str, after: str) -> list[str]:

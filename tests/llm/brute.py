@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from collections import Counter
+from functools import cache
 
 import numpy as np
 from xxhash import xxh64_intdigest
@@ -84,6 +86,77 @@ def token_stream(docs, tokenizer, end_id=0):
     return out
 
 
+def _luhn(digits):
+    return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def pattern_spans(text):
+    spans = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
+        if all(int(p) <= 255 for p in m[0].split(".")):
+            spans.append(("ip", *m.span()))
+    for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+        digits = re.sub("[^0-9]", "", m[0])
+        if 13 <= len(digits) <= 19 and _luhn(digits):
+            spans.append(("card", *m.span()))
+    for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text):
+        if 9 <= len(re.sub("[^0-9]", "", m[0])) <= 15:
+            spans.append(("phone", *m.span()))
+    return spans
+
+
+def without_repeats(rows, length):
+    """(id, (bytes left, removed spans)) of every row"""
+    texts = [(i, (t or "").encode()) for i, t in rows]
+    counts = Counter(t[k : k + length] for _, t in texts for k in range(len(t) - length + 1))
+    out = []
+    for i, text in texts:
+        gone = np.zeros(len(text) + 2, bool)
+        for k in range(len(text) - length + 1):
+            if counts[text[k : k + length]] > 1:
+                gone[k + 1 : k + length + 1] = True
+        borders = np.flatnonzero(np.diff(gone)).tolist()
+        out.append((i, (bytes(b for b, g in zip(text, gone[1:]) if not g), tuple(zip(borders[::2], borders[1::2])))))
+    return out
+
+
+def fill_in_middle(doc_id, text):
+    """(tokens, form, output)"""
+    tokens = re.findall("[A-Za-z]+|[^A-Za-z]", text)
+    drawn = hashlib.sha256(f"1:{doc_id}".encode()).hexdigest()
+    h = [int(drawn[i : i + 8], 16) for i in range(0, 32, 8)]
+    a, b = sorted(x % (len(tokens) + 1) for x in h[:2])
+    prefix, middle, suffix = ("".join(part) for part in (tokens[:a], tokens[a:b], tokens[b:]))
+    if not text or re.search("<[PSM]>", text) or h[2] % 100 >= 90:
+        return len(tokens), "plain", text
+    if h[3] % 100 < 20:
+        return len(tokens), "spm", f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(tokens), "psm", f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def cheapest_edits(symbols):
+    """(cost, edits) over all ways to edit turns into (s?(ua)+)?"""
+    follows = {("", "s"), ("", "u"), ("s", "u"), ("u", "a"), ("a", "u")}
+
+    def best(i, last, inserted):
+        found = [(0, "")] if i == len(symbols) and last in ("", "a") else []
+        steps = [("I", 3, role, i, inserted + 1) for role in "ua" if inserted < 3]
+        if i < len(symbols):
+            steps.append(("D", 4, last, i + 1, 0))
+            if (own := symbols[i]) != "x":
+                cut_off = 3 * own.isupper()
+                steps += [("K", cut_off, own.lower(), i + 1, 0)] + [("R", 3 + cut_off, role, i + 1, 0) for role in "ua"]
+        for edit, cost, role, after, n in steps:
+            if edit == "D" or (last, role) in follows:
+                rest = solve(after, role, n)
+                if rest:
+                    found.append((cost + rest[0], edit + rest[1]))
+        return min(found, default=None)
+
+    solve = cache(best)
+    return solve(0, "", 0)
+
+
 PASSAGE = "one two three four five six seven eight nine ten eleven twelve"
 
 # Made up for the tests.

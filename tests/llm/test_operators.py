@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from questline.llm import bpe_codec, components, decontaminate, language_id, line_dedup, personal_data, secret_scan, sequence_files, simhash, stream_dedup, token_counts
+from questline.llm import bpe_codec, components, conversation_repair, decontaminate, fill_middle, language_id, line_dedup, personal_data, secret_scan, sequence_files, simhash, stream_dedup, suffix_index, token_counts
 
 from . import brute
 
@@ -222,3 +222,96 @@ def test_words_without_digits_are_tagged(spark):
     assert np.allclose(scores, personal_data.WordNumbers(model).scores(["", *words, ""]))
     maybe = personal_data.undecided(scores, model.move, np.ones(len(words), bool))
     assert not model.decode([scores])[0][~maybe].any()
+
+
+def test_long_digit_runs_and_random_strings_match_the_plain_patterns():
+    text = "0" * 5000 + ".1.1.1 and " + "9" * 5000 + ".1.1.1"
+    assert personal_data.pattern_spans(text) == [("ip", 0, 5006)]
+    rng = np.random.default_rng(5)
+    for _ in range(3000):
+        text = "".join(rng.choice(list("0123456789..--  +()@ab"), rng.integers(1, 60)))
+        assert personal_data.pattern_spans(text) == brute.pattern_spans(text), text
+
+
+def test_prediction_keeps_clashing_columns(spark):
+    rows = [(i, "the cat and the dog" if i % 2 else "der Hund und die Katze", "en" if i % 2 else "de", 7.5, "own") for i in range(20)] + [(99, "und der Hund", None, 7.5, "own"), (100, "1 2", None, 7.5, "own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, lang_pred string")
+    kept = {r.doc_id: r for r in corpus_pipeline.identified(spark, docs, "").collect()}
+    assert set(kept) == {*range(20), 99} and kept[99].lang == "de"
+    assert {(r.score, r.lang_pred) for r in kept.values()} == {(7.5, "own")}
+
+
+def test_all_stages_on_odd_rows(spark, docs, tmp_path):
+    """Nulls, empty and very long texts, repeated rows and clashing columns go through every stage of the pipeline."""
+    rows = docs.drop("fingerprint").withColumns({"lang": F.lit("xx"), "source": F.lit(None).cast("string"), "digest": F.lit(1)})
+    rows.unionByName(rows.limit(5)).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(brute.ODD_ITEMS, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
+    texts = dict(DOCS)
+    assert left and all(any(map(str.isalpha, texts[i])) for i in left)
+    hit = {i for i, found in brute.contamination(DOCS, brute.ODD_ITEMS).items() if found[1]}
+    assert not left & hit
+
+
+@pytest.mark.parametrize("batches", [1, 3, 5])
+def test_repeated_passages(spark, empty, batches):
+    """Against counting every stretch; with texts that end, start or overlap in a repeat, and periodic ones."""
+    rng = np.random.default_rng(2)
+    letters = lambda n: "".join(rng.choice(list("abcdefgh "), n))
+    shared, page = letters(90), letters(300)
+    texts = [None, "", "short", "x" * 500, "x" * 40, "ab" * 100, letters(20) + "ab" * 60 + letters(20), shared, shared[:60], letters(50) + shared + letters(7), shared[30:75] + letters(40)]
+    texts += [page[:i] + "#" + page[i + 1 :] for i in range(5, 300, 23)] + [letters(35) + "é" + page[100:145], page, page]
+    rows = list(enumerate(texts)) + [(3, "x" * 500), (None, shared)]
+    table = spark.createDataFrame([(i, t, "own") for i, t in rows], "doc_id long, text string, row string")
+    found = suffix_index.without_repeated_passages(table, length=40, batches=batches)
+    got = sorted((str(r.doc_id), bytes(r.kept), tuple(map(tuple, r.removed))) for r in found.collect())
+    assert got == sorted((str(i), *rest) for i, rest in brute.without_repeats(rows, 40))
+    assert suffix_index.without_repeated_passages(empty, length=40).count() == 0
+
+
+def test_fill_in_middle(docs, empty):
+    found = fill_middle.restored(fill_middle.fill_in_middle(docs)).collect()
+    texts = dict(DOCS)
+    assert {r.doc_id: r.restored for r in found} == {i: t or "" for i, t in texts.items()}
+    assert {r.doc_id: (r.n, r.form, r.output) for r in found} == {i: brute.fill_in_middle(i, t or "") for i, t in texts.items()}
+    assert fill_middle.fill_in_middle(empty).count() == 0
+
+
+def test_every_cut_can_be_undone():
+    for text in ("a", "ab cd", "<P", "S>é<", "漢字 ab"):
+        n = len(fill_middle.token_starts(np.frombuffer(text.encode(), np.uint8)))
+        for a in range(n + 1):
+            for b in range(n + 1):
+                for order in (0, 99):
+                    done = fill_middle.transform(text.encode(), [a, b, 0, order], 90, 20)
+                    assert done.form != "plain" and fill_middle.restore(done.output, done.form).decode() == text
+    assert fill_middle.transform(b"has <M> inside", [1, 2, 0, 0], 90, 20).form == "plain"
+
+
+def test_cheapest_edits_match_exhaustive_search():
+    rng = np.random.default_rng(4)
+    for _ in range(400):
+        symbols = "".join(rng.choice(list("suaoSUAx"), rng.integers(0, 9)))
+        assert conversation_repair.cheapest_edits(symbols) == brute.cheapest_edits(symbols), symbols
+    cost, audit = conversation_repair.cheapest_edits("x" * 3000 + "u" * 2001 + "a")
+    assert (cost, len(audit)) == (4 * 3000 + 3 * 1000, 5002)
+
+
+def test_conversation_repair(spark):
+    # Chat turns made up for the test.
+    turns = [
+        (1, 0, "system", "Be kind."), (1, 1, "user", "Hi."), (1, 2, "assistant", "Hello!"), (1, 4, "user", "Bye."),
+        (2, None, None, None), (2, 3, "user", "Why?"), (2, 3, "user", "Why?"), (2, 5, "user", "cut of"), (None, 1, "assistant", "Yes."), (4, None, "user", " \t"),
+    ]
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string").withColumn("content", F.lit(1))
+    plans = conversation_repair.repair_plans(table)
+    found = {r.conv_id: (r.gaps, r.blank, r.duplicate, r.truncated, r.illegal, r.cost, r.audit) for r in plans.collect()}
+    assert found == {1: (1, 0, 0, 0, 0, 3, "KKKKI"), 2: (1, 1, 1, 1, 3, 14, "DKDR"), None: (0, 0, 0, 0, 0, 3, "IK"), 4: (0, 1, 0, 0, 0, 4, "D")}
+    left = {}
+    for r in sorted(conversation_repair.repaired_turns(table, plans).collect(), key=lambda r: r.place):
+        left.setdefault(r.conv_id, []).append((r.role, r.text))
+    assert left == {
+        1: [("system", "Be kind."), ("user", "Hi."), ("assistant", "Hello!"), ("user", "Bye."), ("assistant", "")],
+        2: [("user", "Why?"), ("assistant", "cut of")], None: [("user", ""), ("assistant", "Yes.")],
+    }
+    assert conversation_repair.repair_plans(table.limit(0)).count() == 0
