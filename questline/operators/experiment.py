@@ -36,12 +36,23 @@ def ab_assign(fact: DataFrame, seed: int = 42, unit: str = "player_key") -> Data
     )
 
 
+def player_arms(players: DataFrame, seed: int = 42) -> DataFrame:
+    """``player_id`` and ``group`` of ``players`` (``player_id``, ``player_key``), drawn by key."""
+    return players.join(ab_assign(players, seed), "player_key").select("player_id", "group")
+
+
 def arm_sessions(fact: DataFrame, arms: DataFrame, metric: str = "duration_mins") -> DataFrame:
-    """Sessions of players in an arm with a non-null metric, as (group, value)."""
-    rows = fact.select("player_key", F.col(metric).alias("value")).filter(
-        F.col("player_key").isNotNull() & F.col("value").isNotNull()
-    )
-    return rows.join(arms, "player_key").select("player_key", "group", "value")
+    """Sessions of players in an arm with a non-null metric, as (player, group, value).
+
+    ``arms`` holds ``group`` and the players' keys or ids, whichever ``fact`` has.
+    """
+    player = _player_column(arms)
+    rows = fact.select(player, F.col(metric).alias("value")).filter(F.col(player).isNotNull() & F.col("value").isNotNull())
+    return rows.join(arms, player).select(player, "group", "value")
+
+
+def _player_column(arms: DataFrame) -> str:
+    return next(c for c in arms.columns if c != "group")
 
 
 def _exact_median(values: DataFrame) -> DataFrame:
@@ -157,8 +168,9 @@ def per_player_values(fact: DataFrame, arms: DataFrame, metric: str = "duration_
     Sessions are averaged before they meet the arms, so a player with very
     many sessions is combined map-side and joined as one row.
     """
-    means = fact.filter(F.col("player_key").isNotNull() & F.col(metric).isNotNull()).groupBy("player_key").agg(F.avg(metric).alias("value"))
-    return means.join(arms, "player_key").select("player_key", "group", "value")
+    player = _player_column(arms)
+    means = fact.filter(F.col(player).isNotNull() & F.col(metric).isNotNull()).groupBy(player).agg(F.avg(metric).alias("value"))
+    return means.join(arms, player).select(player, "group", "value")
 
 
 def daily_arm_means(fact: DataFrame, arms: DataFrame, metric: str = "duration_mins") -> DataFrame:
@@ -166,13 +178,14 @@ def daily_arm_means(fact: DataFrame, arms: DataFrame, metric: str = "duration_mi
 
     Players' sums per day are formed first, then joined with the arms.
     """
-    rows = fact.filter(F.col("player_key").isNotNull() & F.col(metric).isNotNull())
-    per_player = rows.groupBy("player_key", "date").agg(F.sum(metric).alias("total"), F.count(metric).alias("n"))
+    player = _player_column(arms)
+    rows = fact.filter(F.col(player).isNotNull() & F.col(metric).isNotNull())
+    per_player = rows.groupBy(player, "date").agg(F.sum(metric).alias("total"), F.count(metric).alias("n"))
 
     def of(arm: str, column: str) -> Column:
         return F.sum(F.when(F.col("group") == arm, F.col(column)))
 
-    days = per_player.join(arms, "player_key").groupBy("date").agg(
+    days = per_player.join(arms, player).groupBy("date").agg(
         F.try_divide(of(CONTROL, "total"), of(CONTROL, "n")).alias("control_mean"),
         F.try_divide(of(TREATMENT, "total"), of(TREATMENT, "n")).alias("treatment_mean"),
         F.coalesce(of(CONTROL, "n"), F.lit(0)).alias("control_n"),

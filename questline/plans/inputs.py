@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from questline import schemas
-from questline.operators import star
+from questline.operators import experiment, star
 from questline.plans.concurrent import run_all
 from questline.sources import tables
 from questline.sources.responses import parse_game_metadata, parse_store_stats
@@ -89,9 +89,9 @@ class Star:
         return star.session_rows(self.inputs.events)
 
     @cached_property
-    def keyed_sessions(self) -> DataFrame:
-        """Sessions with their player_key, for the experiment, whose arms are drawn by key."""
-        return star.fact_sessions(self.inputs.events, self.player_keys, None, with_session_key=False)
+    def player_arms(self) -> DataFrame:
+        """Experiment arms by player, drawn from the player keys; small beside the log, which they join once."""
+        return experiment.player_arms(self.player_keys)
 
     @cached_property
     def dim_date(self) -> DataFrame:

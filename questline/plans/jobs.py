@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from questline import schemas
-from questline.operators import catalog, churn, engagement, experiment, forecast, presence, quality, reports, segments, star
+from questline.operators import catalog, churn, engagement, experiment, forecast, presence, purchases, quality, reports, segments, star
 from questline.plans import stages
 from questline.plans.inputs import open_star
 from questline.session import new_work_dir, reliable_checkpoint
@@ -36,6 +36,16 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_star(spark, data_dir).dim_date
 
 
+def fact_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = open_star(spark, data_dir)
+    return purchases.fact_purchases(s.inputs.events, s.player_keys, s.dim_games)
+
+
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = open_star(spark, data_dir).inputs
+    return catalog.catalog_history(inputs.events, inputs.metadata, inputs.responses("metadata_responses"))
+
+
 def warehouse_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.warehouse_check(open_star(spark, data_dir).game_sessions)
 
@@ -96,12 +106,12 @@ def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arm_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = open_star(spark, data_dir).keyed_sessions
-    return experiment.arm_sessions(fact, experiment.ab_assign(fact))
+    s = open_star(spark, data_dir)
+    return experiment.arm_sessions(s.sessions, s.player_arms)
 
 
 def ab_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiment.ab_assign(open_star(spark, data_dir).keyed_sessions)
+    return experiment.ab_assign(open_star(spark, data_dir).player_keys)
 
 
 def ab_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,14 +127,13 @@ def ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ab_test_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = open_star(spark, data_dir).keyed_sessions
-    values = experiment.per_player_values(fact, experiment.ab_assign(fact))
-    return experiment.ab_test(values, metric="player_mean_session_mins")
+    s = open_star(spark, data_dir)
+    return experiment.ab_test(experiment.per_player_values(s.sessions, s.player_arms), metric="player_mean_session_mins")
 
 
 def ab_test_sessions_by_arm_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = open_star(spark, data_dir).keyed_sessions
-    return experiment.daily_arm_means(fact, experiment.ab_assign(fact))
+    s = open_star(spark, data_dir)
+    return experiment.daily_arm_means(s.sessions, s.player_arms)
 
 
 # ------------------------------------------------------------------ churn

@@ -16,7 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from questline import schemas
 from questline.functions import round_half_even, round_half_up
+from questline.operators.keys import with_dense_key
 from questline.operators.star import PURCHASE, QUIT, is_session, session_rows
+from questline.session import streaming_session
 from questline.streaming.keyed import UpsertLog
 
 SESSION_COLUMNS = [
@@ -28,7 +30,7 @@ _EVENT_DAY = "event_day"
 
 
 def event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.PLAYER_EVENTS)
+    reader = streaming_session(spark).readStream.schema(schemas.PLAYER_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
@@ -158,7 +160,11 @@ def start_player_profiles(
     spark: SparkSession, source_dir: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Lifetime player aggregates in streaming state; changed players are upserted by player_id."""
+    """Lifetime player aggregates in streaming state; changed players are upserted by player_id.
+
+    A player also gets a surrogate key with their first session.  Keys go on
+    from the largest one given, in order of arrival, and are never changed.
+    """
     events = event_stream(spark, source_dir, max_files_per_trigger).filter(F.col("player_id").isNotNull())
     session = is_session()
     duration = F.when(session, F.col("session_duration_mins"))
@@ -179,11 +185,16 @@ def start_player_profiles(
         F.count_if(F.col("event_type") == PURCHASE).alias("total_purchases"),
         F.sum(F.when(F.col("event_type") == PURCHASE, F.col("amount_usd").cast("decimal(38,12)"))).alias("spent"),
         F.bool_or(F.col("event_type") == QUIT).alias("is_churned"),
+        F.min(F.when(session, F.col("received_at"))).alias("first_landed"),
     )
     log = UpsertLog(spark, f"{output}/players", ("player_id",))
+    keys = _player_keys(spark, output)
 
     def upsert_players(batch: DataFrame, batch_id: int) -> None:
-        log.upsert(batch_id, batch.filter(F.col("total_sessions") > 0))
+        seen = batch.filter(F.col("total_sessions") > 0)
+        if not keys.committed(batch_id):
+            keys.upsert(batch_id, _new_keys(seen.select("player_id", "first_landed"), keys))
+        log.upsert(batch_id, seen.drop("first_landed"))
 
     writer = profiles.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         upsert_players
@@ -191,6 +202,29 @@ def start_player_profiles(
     return _trigger(writer, available_now).start()
 
 
+def _player_keys(spark: SparkSession, output: str) -> UpsertLog:
+    return UpsertLog(spark, f"{output}/player_keys", ("player_id",))
+
+
+def _new_keys(seen: DataFrame, keys: UpsertLog) -> DataFrame:
+    """Keys of the players of a batch that have none yet, after the largest one given."""
+    given = 0
+    try:
+        known = keys.read()
+        seen = seen.join(known, "player_id", "left_anti")
+        given = known.agg(F.max("player_key")).first()[0] or 0
+    except FileNotFoundError:
+        pass  # the first batch
+    numbered = with_dense_key(seen, [F.col("first_landed").asc(), F.col("player_id").asc()], "player_key")
+    return numbered.select("player_id", (F.col("player_key") + given).alias("player_key"))
+
+
+def read_keyed_player_profiles(spark: SparkSession, output: str) -> DataFrame:
+    """``read_player_profiles`` with each player's lasting ``player_key`` in front."""
+    profiles = read_player_profiles(spark, output)
+    return profiles.join(_player_keys(spark, output).read(), "player_id").select("player_key", *profiles.columns)
+
+
 def read_player_profiles(spark: SparkSession, output: str) -> DataFrame:
     rows = UpsertLog(spark, f"{output}/players", ("player_id",)).read()
     play = F.coalesce(F.col("sum_mins"), F.lit(0.0)).cast("double")
@@ -226,8 +260,8 @@ def start_dedupe_events(
     min, combined map-side), minus events already written (a null-safe
     anti-join on the ten identity columns).  Copies of an event share its
     timestamp, so only the event days of the batch are read back, however late
-    a copy comes; events without a timestamp count as a day of their own.  The append is committed by batch id, so a replayed batch
-    writes nothing.
+    a copy comes; events without a timestamp count as a day of their own.  The
+    append is committed by batch id, so a replayed batch writes nothing.
     """
     log = UpsertLog(spark, sink_dir, tuple(schemas.EVENT_IDENTITY), partition_by=(_EVENT_DAY,))
     identity = schemas.EVENT_IDENTITY

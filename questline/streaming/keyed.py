@@ -4,8 +4,8 @@ Each micro-batch's changed rows go to their own folder, committed by one
 appended row in a small log, tagged with the batch id.  A replayed batch
 (after a restart) finds its id already committed and writes nothing, so no
 row is counted twice.  Reading takes, per key, the row of the latest batch.
-Batch folders accumulate; a long-running job would fold them into a new
-table now and then.
+Every so many batches the current rows are folded into one folder, from which
+later reads start, so a read opens few folders however long the job has run.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from pyspark.sql.types import StructType
 
 from questline.sources.tables import is_missing
 
-_LOG_SCHEMA = "batch_id bigint, path string, schema_json string"
+# ``folded``: the folder holds the current rows of this and all earlier batches.
+_LOG_SCHEMA = "batch_id bigint, path string, schema_json string, folded boolean"
 _BATCH = "_batch_id"
+FOLD_EVERY = 16
 
 
 @dataclass
@@ -33,6 +35,7 @@ class UpsertLog:
     keys: tuple[str, ...]
     # Columns each batch folder is partitioned by; filters on them read only matching folders.
     partition_by: tuple[str, ...] = ()
+    fold_every: int = FOLD_EVERY
 
     def _log_path(self) -> str:
         return f"{self.root.rstrip('/')}/_batches"
@@ -52,16 +55,26 @@ class UpsertLog:
         """Write the changed rows of one batch, unless that batch is already committed."""
         if self.committed(batch_id):
             return
-        path = f"{self.root.rstrip('/')}/data/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        tagged = rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+        self._write(batch_id, rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), folded=False)
+        if len(self._live()) > self.fold_every:
+            self._write(batch_id, self._latest(), folded=True)
+
+    def _write(self, batch_id: int, tagged: DataFrame, folded: bool) -> None:
+        path = f"{self.root.rstrip('/')}/data/{'fold' if folded else 'batch'}-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         writer = tagged.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)
-        schema = rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")).schema.json()
-        self.spark.createDataFrame([(batch_id, path, schema)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._log_path()
-        )
+        commit = self.spark.createDataFrame([(batch_id, path, tagged.schema.json(), folded)], _LOG_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(self._log_path())
+
+    def _live(self) -> list:
+        """Commits that a read needs: the newest fold and the batches after it, one folder for each."""
+        commits = self._commits()
+        folds = [r for r in commits if r["folded"]]
+        newest = max(folds, key=lambda r: r["batch_id"], default=None)
+        live = {r["batch_id"]: r for r in reversed(commits) if not r["folded"] and (newest is None or r["batch_id"] > newest["batch_id"])}
+        return [*filter(None, [newest]), *live.values()]
 
     def read_all(self, where: Column | None = None) -> DataFrame:
         """Every committed row, batch tag dropped (for append-only use)."""
@@ -73,20 +86,20 @@ class UpsertLog:
         ``where`` should test key columns (or partition columns) only, so
         that it selects whole keys and, on partition columns, prunes folders.
         """
+        return self._latest(where).drop(_BATCH)
+
+    def _latest(self, where: Column | None = None) -> DataFrame:
         rows = self._rows(where)
         latest = Window.partitionBy(*[F.col(k) for k in self.keys]).orderBy(F.col(_BATCH).desc())
-        return rows.withColumn("_rn", F.row_number().over(latest)).filter(F.col("_rn") == 1).drop("_rn", _BATCH)
+        return rows.withColumn("_rn", F.row_number().over(latest)).filter(F.col("_rn") == 1).drop("_rn")
 
     def _rows(self, where: Column | None = None) -> DataFrame:
-        commits = {}
-        for r in self._commits():
-            commits.setdefault(r["batch_id"], r)  # one folder per batch even if a replay raced
+        commits = self._live()
         if not commits:
             raise FileNotFoundError(f"no committed batch under {self.root}")
-        first = next(iter(commits.values()))
-        schema = StructType.fromJson(json.loads(first["schema_json"]))
+        schema = StructType.fromJson(json.loads(commits[0]["schema_json"]))
         parts = []
-        for commit in commits.values():
+        for commit in commits:
             part = self.spark.read.schema(schema).parquet(commit["path"]).select(*schema.names)
             parts.append(part if where is None else part.filter(where))
         return reduce(DataFrame.unionByName, parts)

@@ -28,8 +28,8 @@ def test_game_estimate_within_five_percent(spark, sf001):
 
 
 def test_approximate_median_rank_within_one_percent(spark, sf001):
-    fact = open_star(spark, sf001).keyed_sessions
-    values = experiment.arm_sessions(fact, experiment.ab_assign(fact))
+    star = open_star(spark, sf001)
+    values = experiment.arm_sessions(star.sessions, star.player_arms)
     approx = {r["group"]: r["median_approx"] for r in experiment.ab_groups(values, approximate=True).collect()}
     for group, pdf in values.toPandas().groupby("group"):
         sorted_values = np.sort(pdf["value"].to_numpy())

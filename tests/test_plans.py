@@ -32,3 +32,10 @@ def test_engagement_needs_no_player_dimension(spark, sf001):
     for job in (jobs.daily_active, jobs.regional_stats, jobs.hourly_pattern):
         plan = _plan(job(spark, sf001))
         assert "Join" not in plan and "Scan ExistingRDD" not in plan
+
+
+def test_arms_read_the_log_at_most_once(spark, sf001):
+    # The player keys are a finished table by then.
+    assert _scans(jobs.ab_assign(spark, sf001)) == 0
+    for job in (jobs.ab_test, jobs.ab_test_per_player, jobs.ab_test_sessions_by_arm_per_day):
+        assert _scans(job(spark, sf001)) == 1
