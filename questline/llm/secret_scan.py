@@ -1,6 +1,7 @@
 """Scan for credentials, with a random forest that drops the false positives.
 
-Every long string with a digit in it is a finding.  A forest trained on
+Every long string with a digit in it is a finding, and so is whatever is
+assigned to the name of a credential.  A forest trained on
 labelled findings then judges each by its length, its changes between kinds of
 characters, how much of it is dictionary words, its path, and the words around
 it.  All steps are DataFrame operations and Spark ML.
@@ -8,6 +9,8 @@ it.  All steps are DataFrame operations and Spark ML.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,8 +24,13 @@ CANDIDATE = rf"[A-Za-z0-9+/=_\-]{{{SHORTEST},}}"
 # Words that name a credential, and paths of material that only shows examples.
 CREDENTIAL_WORDS = r"(?i)(secret|token|passw|pwd|key|auth|credential|bearer|private)"
 SAMPLE_PATHS = r"(?i)(test|example|sample|mock|fixture|doc)"
-# A letter run is a dictionary word if it stands alone in at least this many places of the corpus.
+# What is assigned to such a name may be shorter, and hold no digit but other signs.
+SHORTEST_ASSIGNED = 8
+ASSIGNED = rf"{CREDENTIAL_WORDS}[A-Za-z0-9_\-]*[\\\"'`\]]*\s*(=>|:=|=|:)\s*[\\\"'`]*"
+VALUE = rf"[^\s\"'`,;(){{}}<>\[\]]{{{SHORTEST_ASSIGNED},}}"
+# A letter run is a dictionary word if it stands alone in so many places of the corpus, and so many times in a million bytes.
 DICTIONARY_COUNT = 20
+DICTIONARY_SHARE = 0.2
 FEATURES = [
     "length", "digit_share", "symbol_share", "case_changes", "digit_changes", "vowel_changes", "dictionary_share",
     "sample_path", "path_depth", "credential_before", "assigned", "quoted",
@@ -38,8 +46,13 @@ def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", pa
     JSON, is not copied for each.
     """
     words = F.split(F.coalesce(F.col(text_col), F.lit("")), r"\s+", -1)
+
+    def assigned(i: Column) -> Column:
+        around = F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1), F.get("words", i))
+        return F.col("names") & (F.length(F.get("words", i)) >= SHORTEST_ASSIGNED) & around.rlike(ASSIGNED + VALUE)
+
     long_ones = F.filter(
-        F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0))), lambda i: F.length(F.get("words", i)) >= SHORTEST
+        F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0))), lambda i: (F.length(F.get("words", i)) >= SHORTEST) | assigned(i)
     )
     runs, gaps = F.col("runs"), F.col("gaps")
 
@@ -48,20 +61,32 @@ def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", pa
         after = F.when(i == F.size(runs) - 1, F.concat_ws(" ", F.get(gaps, i + 1), "at.after")).otherwise(F.get(gaps, i + 1))
         return F.struct(i.alias("run_no"), before.alias("before"), run.alias("candidate"), after.alias("after"))
 
+    # A word without a long string that has a digit is cut into what could be passwords.
+    usual = F.exists(F.regexp_extract_all("at.word", F.lit(CANDIDATE), F.lit(0)), lambda run: run.rlike("[0-9]"))
+
+    def by_pattern(cut: Callable[[str], Column]) -> Column:
+        return F.when(usual, cut(CANDIDATE)).otherwise(cut(VALUE))
+
     return (
-        docs.select(F.col(id_col), F.coalesce(F.col(path_col), F.lit("")).alias("path"), words.alias("words"))
+        docs.select(
+            F.col(id_col), F.coalesce(F.col(path_col), F.lit("")).alias("path"), words.alias("words"),
+            F.coalesce(F.col(text_col).rlike(ASSIGNED), F.lit(False)).alias("names"),
+        )
         .select(id_col, "path", "words", long_ones.alias("places"))
         # Only the few words needed go on with each long one.
         .select(id_col, "path", F.explode(F.transform("places", lambda i: F.struct(
             i.alias("word_no"), F.slice("words", F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2))).alias("before_words"),
             F.get("words", i).alias("word"), F.coalesce(F.get("words", i + 1), F.lit("")).alias("after")))).alias("at"))
         .select(
-            id_col, "path", "at", F.regexp_extract_all("at.word", F.lit(CANDIDATE), F.lit(0)).alias("runs"),
-            F.split("at.word", CANDIDATE, -1).alias("gaps"),
+            id_col, "path", "at", by_pattern(lambda pattern: F.regexp_extract_all("at.word", F.lit(pattern), F.lit(0))).alias("runs"),
+            by_pattern(lambda pattern: F.split("at.word", pattern, -1)).alias("gaps"),
         )
         .select(id_col, "path", F.col("at.word_no").alias("word_no"), F.explode(F.transform(runs, run_at)).alias("run"))
         .select(id_col, "path", "word_no", "run.*")
-        .filter(F.col("candidate").rlike("[0-9]"))
+        .filter(
+            ((F.length("candidate") >= SHORTEST) & F.col("candidate").rlike(f"^{CANDIDATE}$") & F.col("candidate").rlike("[0-9]"))
+            | F.col("before").rlike(f"{ASSIGNED}$") | F.col("candidate").rlike(ASSIGNED + VALUE)
+        )
     )
 
 
@@ -77,7 +102,9 @@ def dictionary(found: DataFrame, docs: DataFrame, text_col: str = "text") -> Dat
     """Those letter runs inside candidates that are words of the corpus."""
     runs = written(found.select(F.explode(_letter_runs(F.col("candidate"))).alias("run")).distinct(), "letter-runs")
     words = docs.select(F.explode(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), "[^a-z0-9]+")).alias("run"))
-    return words.join(runs, "run").groupBy("run").agg(F.count("*").alias("n")).filter(F.col("n") >= DICTIONARY_COUNT).select("run")
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    often = max(DICTIONARY_COUNT, DICTIONARY_SHARE * size / 1e6)
+    return words.join(runs, "run").groupBy("run").agg(F.count("*").alias("n")).filter(F.col("n") >= often).select("run")
 
 
 def with_features(found: DataFrame, words: DataFrame) -> DataFrame:

@@ -95,8 +95,8 @@ class SequenceWriter:
         self.size += len(ids) // self.dtype.itemsize
         self.ends.append(self.size - 1)
         self.doc_ids.append(doc_id)
-        if self.size >= ROWS_PER_BATCH * self.length:
-            self.flush(self.size // self.length)
+        if self.size >= ROWS_PER_BATCH * self.length:  # all batches but the last are full, so a row's place is known
+            self.flush(self.size // (ROWS_PER_BATCH * self.length) * ROWS_PER_BATCH)
 
     def flush(self, n_rows: int) -> None:
         """Write the first ``n_rows`` rows of what is pending, padded if they reach beyond it."""
@@ -177,6 +177,15 @@ def _chain(first, rest):
     yield from rest
 
 
+def read_sequence(path: str, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids and attention mask of one sequence (from 0) of a file.  Only its record batch is read; ids are not copied."""
+    store, name = open_store(path)
+    with store.open_input_file(name) as source:
+        batch = pa.ipc.open_file(source).get_batch(number // ROWS_PER_BATCH)
+        ids, mask = (batch.column(c)[number % ROWS_PER_BATCH].values for c in ("input_ids", "attention_mask"))
+        return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
+
+
 def documents_in(path: str) -> Iterator[tuple]:
     """(document id, position of its first id in the file, number of ids, CRC-32 of the ids as 32-bit integers)."""
     store, name = open_store(path)

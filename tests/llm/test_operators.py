@@ -315,3 +315,31 @@ def test_conversation_repair(spark):
         2: [("user", "Why?"), ("assistant", "cut of")], None: [("user", ""), ("assistant", "Yes.")],
     }
     assert conversation_repair.repair_plans(table.limit(0)).count() == 0
+
+
+def test_sequences_are_read_by_number(spark):
+    """Long and short documents in turn, which end anywhere in a batch of rows."""
+    path = tokenizer_path("byte_bpe_50k.json")
+    rows = [(i, "many words " * (9000 if i % 3 else 5)) for i in range(12)]
+    files = sequence_files.write_sequences(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), path, length=16).collect()
+    library = Tokenizer.from_file(path)
+    stream = np.concatenate([[*library.encode(t, add_special_tokens=False).ids, 0] for _, t in rows])
+    before = 0
+    for file in sorted(files, key=lambda r: r.shard):
+        for k in {0, 1, 511, 512, 513, 1700, file.n_sequences - 1}:
+            if k < file.n_sequences:
+                ids, mask = sequence_files.read_sequence(file.path, k)
+                expected = stream[before + 16 * k : before + min(16 * k + 16, file.n_ids)]
+                assert ids[mask].tolist() == expected.tolist()
+        before += file.n_ids
+    assert before == len(stream)
+
+
+def test_values_of_credential_names_are_findings(spark):
+    # Made-up credentials.
+    texts = [
+        (1, 'password = "hunterTwoSecretPassPhrase" # x'), (2, "password: Tr0ub4dor&3x!"), (3, '{"db_pwd":"swordfish&co"}'), (4, "the key is on the desk: somewhere"),
+        (5, "an internationalization"), (6, "api_key=abcdefgh"),
+    ]
+    found = secret_scan.findings(spark.createDataFrame(texts, "doc_id long, text string").withColumn("source", F.lit("src"))).collect()
+    assert {(r.doc_id, r.candidate) for r in found} == {(1, "hunterTwoSecretPassPhrase"), (2, "Tr0ub4dor&3x!"), (3, "swordfish&co"), (6, "api_key=abcdefgh")}
