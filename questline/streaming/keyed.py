@@ -35,7 +35,6 @@ class UpsertLog:
     keys: tuple[str, ...]
     # Columns each batch folder is partitioned by; filters on them read only matching folders.
     partition_by: tuple[str, ...] = ()
-    fold_every: int = FOLD_EVERY
 
     def _log_path(self) -> str:
         return f"{self.root.rstrip('/')}/_batches"
@@ -56,7 +55,7 @@ class UpsertLog:
         if self.committed(batch_id):
             return
         self._write(batch_id, rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), folded=False)
-        if len(self._live()) > self.fold_every:
+        if len(self._live()) > FOLD_EVERY:
             self._write(batch_id, self._latest(), folded=True)
 
     def _write(self, batch_id: int, tagged: DataFrame, folded: bool) -> None:
