@@ -1,11 +1,13 @@
-"""Who plays when: weekly retention of new players, and players in play at one moment."""
+"""Who plays when: how long players stay, what they spend, who is in play at one moment, and who never sleeps."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from questline.operators.star import sessions_of
+from questline.operators.quality import dedupe_events
+from questline.operators.star import PURCHASE, QUIT, player_profiles, sessions_of
+from questline.session import reliable_checkpoint
 
 
 def cohort_retention(events: DataFrame) -> DataFrame:
@@ -87,3 +89,76 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
     return counted.groupBy(F.to_date("at").alias("date")).agg(best.alias("best")).select(
         "date", F.col("best.players").alias("peak_players"), F.col("best.at").alias("peak_at")
     ).orderBy("date")
+
+
+def revenue_by_cohort(events: DataFrame) -> DataFrame:
+    """Spending per week since first play for each starting week, on the rows of ``cohort_retention``.
+
+    A purchase delivered twice counts once.  Purchases before a player's first
+    week count in it, those after the last week with a session in that.
+    ``paying_players`` and ``revenue_per_player`` run up to and including the
+    week.  Players are counted in the week of their first purchase, so no set
+    of players is ever gathered.
+    """
+    weeks = cohort_retention(events).select("cohort_week", "week_number", "cohort_players")
+    week = F.trunc(F.to_date("timestamp"), "week")
+    cohorts = sessions_of(events).filter("player_id IS NOT NULL").groupBy("player_id").agg(F.min(week).alias("cohort_week"))
+    bought = dedupe_events(events.filter((F.col("event_type") == PURCHASE) & F.col("amount_usd").isNotNull()))
+    spent = bought.groupBy("player_id", week.alias("week")).agg(F.sum(F.col("amount_usd").cast("decimal(38,12)")).alias("spent"))
+    last = weeks.groupBy("cohort_week").agg(F.max("week_number").alias("last"))
+    number = F.greatest(F.lit(0), F.least("last", F.floor(F.date_diff("week", "cohort_week") / 7).cast("int")))
+    placed = spent.join(cohorts, "player_id").join(last, "cohort_week").withColumn("week_number", number)
+    firsts = placed.groupBy("player_id", "cohort_week").agg(F.min("week_number").alias("week_number"))
+    payers = firsts.groupBy("cohort_week", "week_number").agg(F.count("*").alias("payers"))
+    revenue = placed.groupBy("cohort_week", "week_number").agg(F.sum("spent").alias("spent"))
+    so_far = Window.partitionBy("cohort_week").orderBy("week_number")
+    filled = weeks.join(revenue, ["cohort_week", "week_number"], "left").join(payers, ["cohort_week", "week_number"], "left").fillna(0, ["spent", "payers"])
+    return filled.select(
+        "cohort_week", "week_number", "cohort_players", F.sum("payers").over(so_far).alias("paying_players"), F.col("spent").cast("double").alias("revenue_usd"),
+        (F.sum("spent").over(so_far).cast("double") / F.col("cohort_players")).alias("revenue_per_player"),
+    ).orderBy("cohort_week", "week_number")
+
+
+def player_survival(events: DataFrame) -> DataFrame:
+    """Share of players still with the platform by day since their first session, per player type (Kaplan-Meier).
+
+    A player who hasn't quit is watched until the log ends, and then no longer
+    counts as at risk, so newcomers don't pass for loyal ones.  Players become
+    counts by type and day at once; the curve is drawn from those.
+    """
+    quits = events.filter((F.col("event_type") == QUIT) & F.col("player_id").isNotNull())
+    quits = quits.groupBy("player_id").agg(F.min(F.to_date("timestamp")).alias("quit"))
+    end = events.agg(F.max(F.to_date("timestamp")).alias("end"))  # one row
+    watched = player_profiles(events).select("player_id", "player_type", F.to_date("first_seen").alias("joined")).join(quits, "player_id", "left").join(F.broadcast(end))
+    day = F.greatest(F.lit(0), F.date_diff(F.coalesce("quit", "end"), "joined")).alias("day")
+    by_day = watched.groupBy("player_type", day).agg(F.count("*").alias("players"), F.count("quit").alias("quits"))
+    every = by_day.groupBy("player_type").agg(F.max("day").alias("last")).select("player_type", F.explode(F.sequence(F.lit(0), "last")).alias("day"))
+    both = every.select("*", F.lit(0).alias("players"), F.lit(0).alias("quits")).unionByName(by_day)
+    counts = both.groupBy("player_type", "day").agg(F.sum("players").alias("players"), F.sum("quits").alias("quits"))
+    by_type = Window.partitionBy("player_type").orderBy("day")  # one row per day
+    at_risk = F.sum("players").over(by_type.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    curve = counts.withColumn("at_risk", at_risk)
+    return curve.select(
+        "player_type", "day", "at_risk", "quits", F.product(1 - F.col("quits") / F.col("at_risk")).over(by_type).alias("survival")
+    ).orderBy("player_type", "day")
+
+
+def unusual_accounts(events: DataFrame, spread: float = 3.0) -> DataFrame:
+    """Accounts with sessions in more hours of a week than any person plays.
+
+    ``week_hours`` is a player's largest number of different clock hours with
+    a session start in one week.  Listed are those above the upper quartile by
+    more than ``spread`` times the distance between the quartiles.  A player is
+    first reduced to hours and weeks, so one that plays around the clock takes
+    no more room than others, and quartiles come from the at most 168 values.
+    """
+    day = F.to_date("timestamp")
+    hours = sessions_of(events).filter("player_id IS NOT NULL").groupBy("player_id", day.alias("day"), F.hour("timestamp").alias("hour")).agg(F.count("*").alias("n"))
+    weeks = hours.groupBy("player_id", F.trunc("day", "week").alias("week")).agg(F.count("*").alias("hours"), F.sum("n").alias("n"))
+    players = reliable_checkpoint(weeks.groupBy("player_id").agg(F.max("hours").cast("int").alias("week_hours"), F.sum("n").alias("sessions")))
+    values = players.groupBy("week_hours").agg(F.count("*").alias("players"), F.sum("sessions").alias("sessions"))
+    low, high = (F.percentile("week_hours", F.lit(p), F.col("players")) for p in (0.25, 0.75))
+    limits = values.agg((high + spread * (high - low)).alias("hours_limit"), F.sum("sessions").alias("all_sessions"))  # one row
+    return players.join(F.broadcast(limits), F.col("week_hours") > F.col("hours_limit")).select(
+        "player_id", "week_hours", "hours_limit", "sessions", (F.col("sessions") / F.col("all_sessions") * 100.0).alias("sessions_pct")
+    )

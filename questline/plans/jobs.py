@@ -4,7 +4,9 @@ Each job takes a Spark session and the folder holding the five input tables
 (``player_events``, ``game_metadata``, ``store_stats``,
 ``metadata_responses``, ``store_responses``, one Parquet table each) and
 returns the DataFrame of one result.  They are thin: open the inputs, build
-what the result needs, call the operator.
+what the result needs, call the operator.  Jobs that write tables take a folder
+for them, ``out_dir``, and replace the tables of an earlier run there; without
+one they write to a new folder under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -102,6 +104,18 @@ def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     return presence.peak_concurrency(open_star(spark, data_dir).inputs.events)
 
 
+def revenue_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return presence.revenue_by_cohort(open_star(spark, data_dir).inputs.events)
+
+
+def player_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return presence.player_survival(open_star(spark, data_dir).inputs.events)
+
+
+def unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return presence.unusual_accounts(open_star(spark, data_dir).inputs.events)
+
+
 # ------------------------------------------------------------- experiment
 
 
@@ -307,11 +321,11 @@ def table_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rule counts; the clean and quarantined rows are written to a fresh work folder."""
     events = read_events(spark, data_dir)
     clean, quarantine = quality.split_events(events)
-    store = TableStore(spark, new_work_dir(spark, "validated_events"))
+    store = TableStore(spark, out_dir or new_work_dir(spark, "validated_events"))
     stages.write_tables(store, {"clean_events": clean, "quarantined_events": quarantine})
     return quality.rule_violations(events)
 
@@ -320,20 +334,20 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dedupe_events(read_events(spark, data_dir))
 
 
-def upsert_game_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_game_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the responses into the catalog and write the merged catalog as its new version."""
     inputs = open_star(spark, data_dir).inputs
     merged = catalog.upsert_game_metadata(inputs.metadata, inputs.responses("metadata_responses"))
-    store = TableStore(spark, new_work_dir(spark, "catalogs"))
+    store = TableStore(spark, out_dir or new_work_dir(spark, "catalogs"))
     store.write("game_metadata", merged)
     return store.read("game_metadata")
 
 
-def upsert_store_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_store_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the responses into the store table and write the merged table as its new version."""
     inputs = open_star(spark, data_dir).inputs
     merged = catalog.upsert_store_stats(inputs.stats, inputs.responses("store_responses"))
-    store = TableStore(spark, new_work_dir(spark, "catalogs"))
+    store = TableStore(spark, out_dir or new_work_dir(spark, "catalogs"))
     store.write("store_stats", merged)
     return store.read("store_stats")
 
@@ -341,10 +355,10 @@ def upsert_store_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ stages
 
 
-def write_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     s = open_star(spark, data_dir)
     built = {"dim_games": s.dim_games, "dim_players": s.dim_players, "fact_sessions": s.fact_sessions, "dim_date": s.dim_date}
-    store = TableStore(spark, new_work_dir(spark, "warehouse"))
+    store = TableStore(spark, out_dir or new_work_dir(spark, "warehouse"))
     return stages.write_tables(store, built, {"fact_sessions": ("date",)})
 
 
@@ -354,7 +368,7 @@ def warehouse_sql(spark: SparkSession, data_dir: str, query: str = stages.PLAY_B
     return stages.query_warehouse(spark, warehouse_root, query)
 
 
-def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw, star and analysis tables exported as CSV folders with a header."""
     s = open_star(spark, data_dir)
     star_tables = stages.StarTables(s.dim_games, s.dim_players, s.fact_sessions, s.dim_date)
@@ -365,15 +379,15 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         **dict(zip(stages.STAR_TABLES, [s.dim_games, s.dim_players, s.fact_sessions, s.dim_date])),
         **stages.analysis_results(star_tables),
     }
-    return stages.export_csv(frames, new_work_dir(spark, "export"))
+    return stages.export_csv(frames, out_dir or new_work_dir(spark, "export"))
 
 
 def _paths(data_dir: str) -> tuple[str, str, str]:
     return tuple(tables.table_path(data_dir, n) for n in ("player_events", "metadata_responses", "store_responses"))
 
 
-def ingest_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.ingest_stage(spark, *_paths(data_dir), new_work_dir(spark, "raw"))
+def ingest_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return stages.ingest_stage(spark, *_paths(data_dir), out_dir or new_work_dir(spark, "raw"))
 
 
 def _landed(spark: SparkSession, data_dir: str) -> str:
@@ -420,8 +434,8 @@ def report_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.report_stage(spark, results_root, warehouse_root, raw_root, new_work_dir(spark, "reports"))
 
 
-def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     inputs = open_star(spark, data_dir).inputs
     flat_metadata = tables.read_declared(spark, inputs.path("game_metadata"), schemas.GAME_METADATA, required=[])
     flat_stats = tables.read_declared(spark, inputs.path("store_stats"), schemas.STORE_STATS, required=[])
-    return stages.full_run(spark, *_paths(data_dir), flat_metadata, flat_stats, new_work_dir(spark, "run"))
+    return stages.full_run(spark, *_paths(data_dir), flat_metadata, flat_stats, out_dir or new_work_dir(spark, "run"))

@@ -258,11 +258,11 @@ def full_run(
     run_root: str,
 ) -> DataFrame:
     """Ingest, transform, analysis and report in order; a rerun resumes after the last finished stage."""
-    roots = {name: f"{run_root.rstrip('/')}/{name}" for name in ("raw", "warehouse", "results", "reports")}
+    roots = {name: f"{run_root.rstrip('/')}/{name}" for name in ("raw", "warehouse", "results", "reports", "export")}
     progress = TableStore(spark, f"{run_root.rstrip('/')}/stages")
     steps = [
         ("ingest", lambda: ingest_stage(spark, events_path, metadata_responses_path, store_responses_path, roots["raw"])),
-        ("transform", lambda: transform_stage(spark, roots["raw"], roots["warehouse"], flat_metadata, flat_stats)[0]),
+        ("transform", lambda: transform_stage(spark, roots["raw"], roots["warehouse"], flat_metadata, flat_stats, roots["export"])[0]),
         ("analysis", lambda: analysis_stage(spark, roots["warehouse"], roots["results"])),
         ("report", lambda: report_stage(spark, roots["results"], roots["warehouse"], roots["raw"], roots["reports"])),
     ]
