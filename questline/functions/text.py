@@ -48,3 +48,9 @@ def nfc_fold(names: pd.Series) -> pd.Series:
     return names.map(
         lambda s: None if s is None else unicodedata.normalize("NFC", unicodedata.normalize("NFC", s).lower().strip())
     )
+
+
+@F.pandas_udf(StringType())
+def nfc(texts: pd.Series) -> pd.Series:
+    """Texts in Unicode NFC; for distinct spellings, like ``nfc_fold``."""
+    return texts.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))

@@ -177,3 +177,52 @@ def approx_daily_active(sessions: DataFrame) -> DataFrame:
         )
         .orderBy("date")
     )
+
+
+def active_players_cube(fact: DataFrame) -> DataFrame:
+    """Daily, weekly and monthly active players for every mix of region, platform and player type.
+
+    A slice fixes none, some or all of the three; ``slice_by`` names the fixed
+    ones.  Counts are exact without repeating a session for every day it counts
+    towards: a player's active days are put in order, each adds the player on
+    that day and takes them out 7 (or 30) days later unless the next active day
+    comes first, and running totals by date give the players of each window.
+    """
+    sliced = ["region", "platform", "player_type"]
+    days = fact.filter("date IS NOT NULL").groupBy("player_id", "date", *sliced).agg(F.count("*").alias("n"))
+    sets = [["player_id", "date", *[c for i, c in enumerate(sliced) if mask >> i & 1]] for mask in range(8)]
+    slice_by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in sliced])
+    active = days.groupingSets(sets, "player_id", "date", *sliced).agg(slice_by.alias("slice_by"), F.sum("n").alias("sessions"))
+
+    slice_key = ["slice_by", *sliced]
+    following = F.lead("date").over(Window.partitionBy(*slice_key, "player_id").orderBy("date"))
+    known = F.col("player_id").isNotNull().cast("int")
+    measures = ["sessions", "dau", "wau", "mau", "seen"]
+
+    def change(date: F.Column, **values: F.Column) -> F.Column:
+        return F.struct(date.alias("date"), *[values.get(c, F.lit(0)).cast("bigint").alias(c) for c in measures])
+
+    def leaves(days_later: int) -> F.Column:
+        return F.least(F.date_add("date", days_later), "following")
+
+    # "seen" counts players without an id too: a slice has rows while anyone has played in it for 30 days.
+    changes = F.array(
+        change(F.col("date"), sessions=F.col("sessions"), dau=known, wau=known, mau=known, seen=F.lit(1)),
+        change(leaves(7), wau=-known),
+        change(leaves(30), mau=-known, seen=F.lit(-1)),
+    )
+    changed = active.withColumn("following", following).select(*slice_key, F.inline(changes))
+    by_day = changed.groupBy(*slice_key, "date").agg(*[F.sum(c).alias(c) for c in measures])
+
+    last = fact.agg(F.max("date").alias("last"))  # one row
+    calendar = by_day.groupBy(*slice_key).agg(F.min("date").alias("first")).join(F.broadcast(last))
+    calendar = calendar.select(*slice_key, F.explode(F.sequence("first", "last")).alias("date"), *[F.lit(0).cast("bigint").alias(c) for c in measures])
+    filled = by_day.unionByName(calendar).groupBy(*slice_key, "date").agg(*[F.sum(c).alias(c) for c in measures])
+    so_far = Window.partitionBy(*slice_key).orderBy("date")  # one row per day
+    totals = filled.select(*slice_key, "date", "sessions", "dau", *[F.sum(c).over(so_far).alias(c) for c in ("wau", "mau", "seen")])
+    return (
+        totals.join(F.broadcast(last), F.col("date") <= F.col("last"))
+        .filter("seen > 0")
+        .select("date", *slice_key, "sessions", "dau", "wau", "mau", (F.try_divide("dau", "mau") * 100.0).alias("stickiness_pct"))
+        .orderBy("date", *slice_key)
+    )

@@ -7,6 +7,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from questline.session import reliable_checkpoint
+
+# Lookups of up to this many rows are sent to every executor.
+BROADCAST_ROWS = 100_000
+
+
+def small_lookup(df: DataFrame) -> DataFrame:
+    """``df`` worked out and counted, and marked for broadcast if it is small; otherwise joins shuffle as usual."""
+    done = reliable_checkpoint(df)
+    return F.broadcast(done) if done.count() <= BROADCAST_ROWS else done
+
+
 def unique_lookup(df: DataFrame, key: str, message: str) -> DataFrame:
     """A lookup side with one row per non-null ``key``; fails on a repeat."""
     repeated = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).first()

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from questline import schemas
-from questline.operators import catalog, churn, engagement, experiment, forecast, presence, purchases, quality, reports, segments, star
+from questline.operators import catalog, churn, cleaning, engagement, experiment, forecast, presence, purchases, quality, related, reports, resample
+from questline.operators import segments, star
 from questline.plans import stages
 from questline.plans.inputs import open_star
 from questline.session import new_work_dir, reliable_checkpoint
@@ -96,6 +97,15 @@ def approx_daily_active(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.approx_daily_active(star.session_rows(events))
 
 
+def active_players_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.active_players_cube(open_star(spark, data_dir).sessions)
+
+
+def related_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = open_star(spark, data_dir).inputs
+    return related.related_games(inputs.events, inputs.metadata)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return presence.cohort_retention(open_star(spark, data_dir).inputs.events)
 
@@ -140,6 +150,10 @@ def ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.ab_test(_arm_values(spark, data_dir))
 
 
+def ab_test_median_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resample.median_interval(_arm_values(spark, data_dir))
+
+
 def ab_test_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
     s = open_star(spark, data_dir)
     return experiment.ab_test(experiment.per_player_values(s.sessions, s.player_arms), metric="player_mean_session_mins")
@@ -330,6 +344,15 @@ def validate_events(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return quality.rule_violations(events)
 
 
+def clean_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaned log, written as a table; faulty rows go to a table beside it with the rules they break."""
+    inputs = open_star(spark, data_dir).inputs
+    valid, quarantine = quality.split_events(inputs.events)
+    store = TableStore(spark, out_dir or new_work_dir(spark, "cleaned_events"))
+    stages.write_tables(store, {"clean_events": cleaning.clean_events(valid, inputs.metadata), "quarantined_events": quarantine})
+    return store.read("clean_events")
+
+
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dedupe_events(read_events(spark, data_dir))
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from questline.operators import star
 from questline.operators.keys import with_dense_key
 from questline.operators.util import asc_last
+from questline.plans.stages import STAR_TABLES
 from questline.schemas import PLAYER_EVENTS
 from questline.sources.store import TableStore
 
@@ -44,19 +45,26 @@ def _max_key(df: DataFrame, key: str) -> int:
     return int(df.agg(F.max(key)).first()[0] or 0)
 
 
-def refresh_star(spark: SparkSession, warehouse_root: str, new_events: DataFrame) -> DataFrame:
+def refresh_star(spark: SparkSession, warehouse_root: str, new_events: DataFrame, change_id: str | None = None) -> DataFrame:
     """Fold ``new_events`` into the star schema written under ``warehouse_root``.
 
     The warehouse must hold the partial tables (``seed_partials`` writes
-    them after a full build).  Returns table_name and row_count of the
-    refreshed tables.
+    them after a full build).  All tables change at once at the end, so a
+    refresh that stopped half-way has changed nothing and can be run again.
+    With a ``change_id`` for the batch of events, a refresh that was already
+    made isn't repeated.  Returns table_name and row_count of the tables.
     """
     wh = TableStore(spark, warehouse_root)
+    if change_id is None or not wh.has_change(change_id):
+        wh.commit(_refreshed(wh, new_events), change_id)
+    return wh.counts(STAR_TABLES)
+
+
+def _refreshed(wh: TableStore, new_events: DataFrame) -> list[dict]:
+    """Staged new versions of all tables that ``new_events`` change."""
     old_parts = {name: wh.read(name) for name in PARTIAL_TABLES}
-    merged = merge_partials(old_parts, player_partials(new_events))
-    for name, df in merged.items():
-        wh.write(name, df)
-    profiles = profiles_from_partials({name: wh.read(name) for name in PARTIAL_TABLES})
+    parts = {name: wh.stage(name, df) for name, df in merge_partials(old_parts, player_partials(new_events)).items()}
+    profiles = profiles_from_partials({name: wh.staged(version) for name, version in parts.items()})
 
     old_players = wh.read("dim_players")
     top = _max_key(old_players, "player_key")
@@ -65,9 +73,7 @@ def refresh_star(spark: SparkSession, warehouse_root: str, new_events: DataFrame
         profiles.join(keys, "player_id", "left_anti").select("player_id"), [F.col("player_id").asc()], "_k"
     ).select("player_id", (F.col("_k") + F.lit(top)).alias("player_key"))
     all_keys = keys.unionByName(newcomers)
-    players = profiles.join(all_keys, "player_id").select(*star.DIM_PLAYERS_COLUMNS)
-    wh.write("dim_players", players)
-    players = wh.read("dim_players")
+    players = wh.stage("dim_players", profiles.join(all_keys, "player_id").select(*star.DIM_PLAYERS_COLUMNS))
 
     games = wh.read("dim_games")
     fact = wh.read("fact_sessions")
@@ -78,18 +84,17 @@ def refresh_star(spark: SparkSession, warehouse_root: str, new_events: DataFrame
     sessions = with_dense_key(star.sessions_of(new_events), order, "_k").withColumn(
         "session_key", F.col("_k") + F.lit(last)
     )
-    lookup_games = (
-        games.filter(F.col("game_name").isNotNull()).select(F.col("game_name").alias("game"), "game_key")
-    )
-    joined = sessions.join(players.select("player_id", "player_key"), "player_id", "left").join(lookup_games, "game", "left")
-    parts = star.calendar_parts(F.col("timestamp"))
+    lookup_players = wh.staged(players).select("player_id", "player_key")
+    lookup_games = games.filter(F.col("game_name").isNotNull()).select(F.col("game_name").alias("game"), "game_key")
+    joined = sessions.join(lookup_players, "player_id", "left").join(lookup_games, "game", "left")
+    calendar = star.calendar_parts(F.col("timestamp"))
     added = joined.select(
-        "session_key", "player_key", "game_key", "timestamp", *[e.alias(n) for n, e in parts.items()],
+        "session_key", "player_key", "game_key", "timestamp", *[e.alias(n) for n, e in calendar.items()],
         "platform", "region", "player_type", F.col("session_duration_mins").alias("duration_mins"),
     ).select(*star.FACT_COLUMNS)
-    wh.append("fact_sessions", added, ("date",))
-    wh.write("dim_date", star.dim_date(wh.read("fact_sessions").select("date")))
-    return wh.counts(["dim_games", "dim_players", "fact_sessions", "dim_date"])
+    facts = wh.stage("fact_sessions", added, ("date",), mode="append")
+    dates = wh.stage("dim_date", star.dim_date(fact.select("date").unionByName(wh.staged(facts).select("date"))))
+    return [*parts.values(), players, facts, dates]
 
 
 def seed_partials(spark: SparkSession, warehouse_root: str, events: DataFrame) -> None:
