@@ -42,7 +42,7 @@ def _block_draws(seed: int, arm: int, players: int, block: int, redraws: int) ->
             draws, low = draws - left, middle
     size = min(BLOCK, players - block * BLOCK)
     drawn = np.random.default_rng([seed, arm, block]).multinomial(draws, np.full(size, 1 / size))
-    return np.vstack([np.ones(size, int), drawn]).T
+    return np.vstack([np.ones(size), drawn]).T
 
 
 def _redrawn_counts(rows: DataFrame, players: dict[str, int], redraws: int, seed: int) -> DataFrame:
@@ -57,9 +57,11 @@ def _redrawn_counts(rows: DataFrame, players: dict[str, int], redraws: int, seed
         for batch in batches:
             for (group, block), part in batch.groupby(["group", "block"]):
                 draws = _block_draws(seed, [CONTROL, TREATMENT].index(group), players[group], block, redraws)
-                for value, same in part.groupby("value"):
-                    found = same["n"].to_numpy() @ draws[same["place"].to_numpy()]
-                    totals[group, value] = totals.get((group, value), 0) + found
+                found, row = np.unique(part["value"].to_numpy(), return_inverse=True)
+                sessions = np.zeros((len(found), len(draws)))
+                sessions[row, part["place"]] = part["n"]  # one row of the batch per player and value
+                for value, drawn in zip(found.tolist(), sessions @ draws):
+                    totals[group, value] = totals.get((group, value), 0) + drawn
                 if len(totals) > MAX_VALUES:
                     yield summed()
                     totals.clear()
