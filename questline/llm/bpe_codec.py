@@ -81,13 +81,29 @@ class PairRules:
         return good
 
 
+def stand_ins(signs: str) -> dict[int, str]:
+    """Signs that the tokenizers library classes otherwise than ``regex`` does, each with a sign of the library's class.
+
+    The library's table of letters and numbers is older, so recent letters are none to it.
+    """
+    from tokenizers import Regex
+    from tokenizers.pre_tokenizers import Split
+
+    kinds = r"\p{L}", r"\p{N}"
+    letters, numbers = ({s for s, _ in Split(Regex(k), "removed", invert=True).pre_tokenize_str(signs)} for k in kinds)
+    own_letters, own_numbers = (set(regex.findall(k, signs)) for k in kinds)
+    differing = (letters ^ own_letters) | (numbers ^ own_numbers)
+    return {ord(s): "a" if s in letters else "1" if s in numbers else "!" for s in differing}
+
+
 class Codec:
     """Encodes words with a merge table; remembers the ids and token texts of each piece between white space."""
 
     def __init__(self, table: MergeTable):
         self.table = table
         self.rules = rules = PairRules.of(table)
-        self.find_words = regex.compile(BARE_WORDS).findall
+        self.word = regex.compile(BARE_WORDS)
+        self.signs, self.stand_ins = set(map(chr, range(128))), {}  # signs whose class is known, and those to be read as others
         self.token_of = {i: t for t, i in table.symbols.items()} | {i: t for t, i in table.specials.items()}
         self.packed = {i: packed_ids([i]) for i in self.token_of}
         made = np.flatnonzero(rules.born >= 0)
@@ -188,11 +204,20 @@ class Codec:
         ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
         return [tokens[low:high] for low, high in zip([0, *ends], ends)]
 
+    def split(self, piece: str) -> list[str]:
+        """Words of a piece, with the borders that the library sets."""
+        if not self.stand_ins:
+            return self.word.findall(piece)
+        return [piece[m.start() : m.end()] for m in self.word.finditer(piece.translate(self.stand_ins))]
+
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode the normalised pieces not seen before, all together."""
         known, packed, name = self.words, self.packed, self.token_of
         new = [p for p in pieces if p not in self.ids]
-        split = [[p] if is_one_word(p) else self.find_words(p) for p in new]
+        if unseen := set("".join(new)) - self.signs:
+            self.signs |= unseen
+            self.stand_ins |= stand_ins("".join(unseen))
+        split = [[p] if is_one_word(p) else self.split(p) for p in new]
         words = list({w for ws in split for w in ws if w not in known})
         for word, tokens in zip(words, self.encode_words(words)):
             known[word] = b"".join([packed[t] for t in tokens]), " ".join([name[t] for t in tokens])

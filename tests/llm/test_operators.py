@@ -55,6 +55,14 @@ def test_encoding_round_trip(docs, empty):
     assert bpe_codec.encode_and_decode(empty, path).count() == 0
 
 
+def test_recent_letters_are_split_as_by_the_library():
+    path = tokenizer_path("word_bpe_49k.json")
+    texts = ["ab\u0560cd \u0560\u0560 x", "caf\u00e9 ab\u0560,", "\u0558a 1\u05601", "\U0003134a\u4e00 ab"]
+    codec = bpe_codec.Codec(bpe_codec.load_merge_table(path))
+    found = [np.frombuffer(ids, "<u4").tolist() for text in texts for ids, _ in codec.encode_batch([text])]
+    assert found == [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+
+
 def test_exact_duplicates(docs, empty):
     def decisions(**options):
         found = stream_dedup.exact_duplicates(docs.repartition(4), **options)
