@@ -13,6 +13,7 @@ without copying.  Each row has
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -28,8 +29,10 @@ from questline.llm.bpe import SPACED_PIECES, texts_of
 from questline.llm.frames import mapped_schema, shared_dir, written
 
 ROWS_PER_BATCH = 512
-# Distinct pieces of text whose ids a task remembers; beyond it, the memory starts afresh.
-MEMO_PIECES = 450_000
+# Distinct pieces of text whose ids a Python worker remembers; beyond it, the memory starts afresh.
+MEMO_PIECES = 800_000
+# Latin letters followed by an ASCII sign.  Words always end there, except before an apostrophe.
+WORD_THEN_SIGN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)[!-&(-/:-@\[-`{-~]")
 MANIFEST = "shard int, path string, n_ids long, n_sequences long"
 
 
@@ -40,29 +43,42 @@ def open_store(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(uri)
 
 
+def _tokenizer(path: str):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class PieceEncoder:
-    """Packed ids of texts by the ``tokenizers`` library, which sees each distinct piece of text once."""
+    """Packed ids of texts by the ``tokenizers`` library, which sees each distinct piece of text once.
 
-    def __init__(self, tokenizer_path: str, dtype: str):
-        from tokenizers import Tokenizer
+    ``pieces`` is the memory of ids by piece.  Encoders may share it, one after another.
+    """
+
+    def __init__(self, tokenizer, dtype: str, pieces: dict[str, bytes]):
+        self.tokenizer, self.dtype, self.pieces = tokenizer, np.dtype(dtype), pieces
+        self.specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.dtype = np.dtype(dtype)
-        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces: dict[str, bytes] = {}
+    def learn(self, pieces: set[str]) -> None:
+        """Encode pieces not seen before: words with signs after them as two parts, so that each word is encoded once."""
+        parted = [(p, m.end(1)) for p in pieces if (m := WORD_THEN_SIGN.match(p))]
+        parts = {part for p, at in parted for part in (p[:at], p[at:])}
+        self._encode_parts(list(parts.union(pieces).difference(self.pieces, (p for p, _ in parted))))
+        for piece, at in parted:
+            self.pieces[piece] = self.pieces[piece[:at]] + self.pieces[piece[at:]]
 
-    def learn(self, pieces: list[str]) -> None:
-        """Encode pieces not seen before in one call."""
-        if not pieces:
+    def _encode_parts(self, parts: list[str]) -> None:
+        if not parts:
             return
-        encoded = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        encoded = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
         packed = np.array(encoded.ids, self.dtype).tobytes()
-        ends = np.searchsorted(np.array(encoded.word_ids), np.arange(len(pieces)), "right") * self.dtype.itemsize
+        ends = np.searchsorted(np.array(encoded.word_ids), np.arange(len(parts)), "right") * self.dtype.itemsize
         low = 0
-        for piece, high in zip(pieces, ends.tolist()):
-            self.pieces[piece] = packed[low:high]
+        for part, high in zip(parts, ends.tolist()):
+            self.pieces[part] = packed[low:high]
             low = high
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -70,7 +86,7 @@ class PieceEncoder:
         if len(self.pieces) > MEMO_PIECES:
             self.pieces.clear()
         cut = [None if any(s in t for s in self.specials) else SPACED_PIECES.findall(t) for t in texts]
-        self.learn(list({p for pieces in cut if pieces for p in pieces if p not in self.pieces}))
+        self.learn(set().union(*filter(None, cut)).difference(self.pieces))
         for text, pieces in zip(texts, cut):
             if pieces is None:
                 yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
@@ -145,15 +161,17 @@ def write_sequences(
     spark = docs.sparkSession
     out_dir = out_dir or shared_dir(spark, "sequences")
     schema = mapped_schema(docs.limit(0).selectExpr("1 AS x"), [], MANIFEST)
+    tokenizer = _tokenizer(tokenizer_path)
+    dtype = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+    # A worker keeps its copy of a broadcast value from task to task, and so what it has put into the memory.
+    shared = spark.sparkContext.broadcast((tokenizer, {}))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is None:
             return
-        from tokenizers import Tokenizer
-
-        dtype = "<u2" if Tokenizer.from_file(tokenizer_path).get_vocab_size() <= 1 << 16 else "<u4"
-        encoder, end = PieceEncoder(tokenizer_path, dtype), np.array([end_id], dtype).tobytes()
+        tokenizer, pieces = shared.value
+        encoder, end = PieceEncoder(tokenizer, dtype, pieces), np.array([end_id], dtype).tobytes()
         shard = TaskContext.get().partitionId()
         store, folder = open_store(out_dir)
         store.create_dir(folder, recursive=True)
