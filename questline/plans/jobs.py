@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from questline import schemas
 from questline.operators import catalog, churn, cleaning, engagement, experiment, forecast, presence, purchases, quality, related, reports, resample
-from questline.operators import segments, star
+from questline.operators import segments, star, titles
 from questline.plans import stages
 from questline.plans.inputs import open_star
 from questline.session import new_work_dir, reliable_checkpoint
@@ -58,6 +58,11 @@ def orphan_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.orphan_games(s.inputs.events, s.dim_games)
 
 
+def nearest_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = open_star(spark, data_dir)
+    return titles.nearest_titles(s.inputs.events, s.dim_games)
+
+
 def daily_active(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.daily_active(open_star(spark, data_dir).sessions)
 
