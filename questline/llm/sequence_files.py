@@ -29,8 +29,8 @@ from questline.llm.bpe import SPACED_PIECES, texts_of
 from questline.llm.frames import mapped_schema, shared_dir, written
 
 ROWS_PER_BATCH = 512
-# Distinct pieces of text whose ids a Python worker remembers; beyond it, the memory starts afresh.
-MEMO_PIECES = 800_000
+# Distinct pieces of text whose ids a Python worker remembers; beyond it, the later half, mostly rare ones, is forgotten.
+MEMO_PIECES = 1_200_000
 # Latin letters followed by an ASCII sign.  Words always end there, except before an apostrophe.
 WORD_THEN_SIGN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)[!-&(-/:-@\[-`{-~]")
 MANIFEST = "shard int, path string, n_ids long, n_sequences long"
@@ -84,7 +84,8 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text; special strings are found in whole texts only, so texts with one skip the memory."""
         if len(self.pieces) > MEMO_PIECES:
-            self.pieces.clear()
+            while len(self.pieces) > MEMO_PIECES // 2:
+                self.pieces.popitem()
         cut = [None if any(s in t for s in self.specials) else SPACED_PIECES.findall(t) for t in texts]
         self.learn(set().union(*filter(None, cut)).difference(self.pieces))
         for text, pieces in zip(texts, cut):
