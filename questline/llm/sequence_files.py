@@ -24,15 +24,19 @@ import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from questline.llm.bpe import SPACED_PIECES, texts_of
+from questline.llm.bpe import SPACED_PIECES, byte_alphabet, texts_of
 from questline.llm.frames import mapped_schema, shared_dir, written
 
 ROWS_PER_BATCH = 512
 # Distinct pieces of text whose ids a Python worker remembers; beyond it, the later half, mostly rare ones, is forgotten.
 MEMO_PIECES = 1_200_000
-# Latin letters followed by an ASCII sign.  Words always end there, except before an apostrophe.
-WORD_THEN_SIGN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)[!-&(-/:-@\[-`{-~]")
+# A word of Latin letters, and one followed by an ASCII sign.  Words always end there, except before an apostrophe.
+WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+WORD_THEN_SIGN = re.compile(rf"({WORD.pattern})[!-&(-/:-@\[-`{{-~]")
+ALPHABET = byte_alphabet()
 MANIFEST = "shard int, path string, n_ids long, n_sequences long"
 
 
@@ -43,9 +47,7 @@ def open_store(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(uri)
 
 
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
+def _tokenizer(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -58,8 +60,11 @@ class PieceEncoder:
     ``pieces`` is the memory of ids by piece.  Encoders may share it, one after another.
     """
 
-    def __init__(self, tokenizer, dtype: str, pieces: dict[str, bytes]):
+    def __init__(self, tokenizer: Tokenizer, dtype: str, pieces: dict[str, bytes]):
         self.tokenizer, self.dtype, self.pieces = tokenizer, np.dtype(dtype), pieces
+        splitter = tokenizer.pre_tokenizer
+        plain = tokenizer.normalizer is None and isinstance(splitter, ByteLevel) and not splitter.add_prefix_space
+        self.model = tokenizer.model if plain else None
         self.specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     def learn(self, pieces: set[str]) -> None:
@@ -71,13 +76,19 @@ class PieceEncoder:
             self.pieces[piece] = self.pieces[piece[:at]] + self.pieces[piece[at:]]
 
     def _encode_parts(self, parts: list[str]) -> None:
-        if not parts:
-            return
-        encoded = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoded.ids, self.dtype).tobytes()
-        ends = np.searchsorted(np.array(encoded.word_ids), np.arange(len(parts)), "right") * self.dtype.itemsize
+        if self.model:  # a word of letters alone needs no splitting, so the model gets it in its byte spelling
+            words = [p for p in parts if WORD.fullmatch(p)]
+            parts = [p for p in parts if not WORD.fullmatch(p)]
+            tokens = [self.model.tokenize(w.encode().decode("latin-1").translate(ALPHABET)) for w in words]
+            self._remember(words, [t.id for word in tokens for t in word], np.cumsum([len(word) for word in tokens], dtype=np.int64))
+        if parts:
+            encoded = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+            self._remember(parts, encoded.ids, np.searchsorted(np.array(encoded.word_ids), np.arange(len(parts)), "right"))
+
+    def _remember(self, parts: list[str], ids: list[int], ends: np.ndarray) -> None:
+        packed = np.array(ids, self.dtype).tobytes()
         low = 0
-        for part, high in zip(parts, ends.tolist()):
+        for part, high in zip(parts, (ends * self.dtype.itemsize).tolist()):
             self.pieces[part] = packed[low:high]
             low = high
 

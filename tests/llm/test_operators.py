@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
@@ -351,3 +352,14 @@ def test_values_of_credential_names_are_findings(spark):
     ]
     found = secret_scan.findings(spark.createDataFrame(texts, "doc_id long, text string").withColumn("source", F.lit("src"))).collect()
     assert {(r.doc_id, r.candidate) for r in found} == {(1, "hunterTwoSecretPassPhrase"), (2, "Tr0ub4dor&3x!"), (3, "swordfish&co"), (6, "api_key=abcdefgh")}
+
+
+def test_remembered_pieces_equal_the_library(monkeypatch):
+    monkeypatch.setattr(sequence_files, "MEMO_PIECES", 500)
+    tokenizer = sequence_files._tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(4)
+    signs = ["a", "B", "é", "ɏ", "×", "'", "s", "re", ",", "_", " ", "  ", "\n", "1", "²", "ʰ", "́", "中", "\x85", "ll", "the", "<|endoftext|>"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 14))) for _ in range(5000)]
+    encoder = sequence_files.PieceEncoder(tokenizer, "<u2", {})
+    found = [ids for at in range(0, len(texts), 100) for ids in encoder.encode(texts[at : at + 100])]
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == [tokenizer.encode(t).ids for t in texts]
