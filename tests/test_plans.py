@@ -39,3 +39,8 @@ def test_arms_read_the_log_at_most_once(spark, sf001):
     assert _scans(jobs.ab_assign(spark, sf001)) == 0
     for job in (jobs.ab_test, jobs.ab_test_per_player, jobs.ab_test_sessions_by_arm_per_day):
         assert _scans(job(spark, sf001)) == 1
+
+
+def test_active_players_are_kept_by_day_before_their_totals(spark, sf001):
+    # Players are only shuffled before they are counted in each slice; the running totals start from counts by day.
+    assert "player_id" not in _plan(jobs.active_players_cube(spark, sf001))
