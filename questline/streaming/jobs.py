@@ -122,8 +122,9 @@ def start_daily_active(
     def rebuild_days(batch: DataFrame, batch_id: int) -> None:
         if daily_log.committed(batch_id):
             return
-        # Days touched by one batch: a handful, bounded by the calendar, not by the rows.
-        touched = [r["date"] for r in batch.select("date").distinct().collect()]
+        # Days touched by one batch: a handful, bounded by the calendar, not by the rows.  They are read
+        # from what was written, as using the batch again would aggregate it again.
+        touched = [r["date"] for r in pair_log.batch(batch_id).select("date").distinct().collect()]
         current = pair_log.read(where=F.col("date").isin(touched))
         daily_log.upsert(batch_id, _daily_rows(current))
 

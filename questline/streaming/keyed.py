@@ -26,6 +26,7 @@ from questline.sources.tables import is_missing
 _LOG_SCHEMA = "batch_id bigint, path string, schema_json string, folded boolean"
 _BATCH = "_batch_id"
 FOLD_EVERY = 16
+FILES_PER_FOLDER = 4
 
 
 @dataclass
@@ -60,6 +61,9 @@ class UpsertLog:
 
     def _write(self, batch_id: int, tagged: DataFrame, folded: bool) -> None:
         path = f"{self.root.rstrip('/')}/data/{'fold' if folded else 'batch'}-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        if self.partition_by:
+            # Each folder gets a few files instead of one from every task.
+            tagged = tagged.repartition(*self.partition_by, F.pmod(F.xxhash64(*self.keys), F.lit(FILES_PER_FOLDER)))
         writer = tagged.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -75,6 +79,12 @@ class UpsertLog:
         live = {r["batch_id"]: r for r in reversed(commits) if not r["folded"] and (newest is None or r["batch_id"] > newest["batch_id"])}
         return [*filter(None, [newest]), *live.values()]
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows that one committed batch wrote."""
+        commit = next(r for r in self._commits() if r["batch_id"] == batch_id and not r["folded"])
+        schema = StructType.fromJson(json.loads(commit["schema_json"]))
+        return self.spark.read.schema(schema).parquet(commit["path"]).drop(_BATCH)
+
     def read_all(self, where: Column | None = None) -> DataFrame:
         """Every committed row, batch tag dropped (for append-only use)."""
         return self._rows(where).drop(_BATCH)
