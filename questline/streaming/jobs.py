@@ -192,10 +192,10 @@ def start_player_profiles(
     keys = _player_keys(spark, output)
 
     def upsert_players(batch: DataFrame, batch_id: int) -> None:
-        seen = batch.filter(F.col("total_sessions") > 0)
+        log.upsert(batch_id, batch.filter(F.col("total_sessions") > 0))
         if not keys.committed(batch_id):
-            keys.upsert(batch_id, _new_keys(seen.select("player_id", "first_landed"), keys))
-        log.upsert(batch_id, seen.drop("first_landed"))
+            # From what was written, as using the batch again would aggregate it again.
+            keys.upsert(batch_id, _new_keys(log.batch(batch_id).select("player_id", "first_landed"), keys))
 
     writer = profiles.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         upsert_players
