@@ -272,7 +272,7 @@ def start_dedupe_events(
             return
         firsts = batch.groupBy(*identity).agg(F.min("received_at").alias("received_at"))
         day = F.to_date("timestamp").alias(_EVENT_DAY)
-        days = [r[_EVENT_DAY] for r in firsts.select(day).distinct().collect()]  # calendar days, not rows
+        days = [r[_EVENT_DAY] for r in batch.select(day).distinct().collect()]  # calendar days, not rows
         if not days:
             return
         try:
