@@ -44,3 +44,8 @@ def test_arms_read_the_log_at_most_once(spark, sf001):
 def test_active_players_are_kept_by_day_before_their_totals(spark, sf001):
     # Players are only shuffled before they are counted in each slice; the running totals start from counts by day.
     assert "player_id" not in _plan(jobs.active_players_cube(spark, sf001))
+
+
+def test_a_minute_of_many_purchases_is_gone_through_once(spark, sf001):
+    # A frame up to the last row is read anew for each row, which is quadratic for a busy account.
+    assert "unboundedfollowing" not in _plan(jobs.fact_purchases(spark, sf001))
