@@ -66,9 +66,9 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
     starts with everyone whose session runs on from the hour before.  So
     neither a player nor a day has to fit into one task.
     """
-    pieces = open_hours(events).groupBy("player_id", "slice", "start").agg(F.max("end").alias("end"))
+    pieces = open_hours(events)  # repeated ones change nothing below
     # A player counts once, so overlapping pieces become one stretch of play.
-    by_start = Window.partitionBy("player_id", "slice").orderBy("start")
+    by_start = Window.partitionBy("player_id", "slice").orderBy("start", F.desc("end"))
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce((F.col("start") > reached).cast("int"), F.lit(1))
     stretches = (

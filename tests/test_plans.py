@@ -49,3 +49,8 @@ def test_active_players_are_kept_by_day_before_their_totals(spark, sf001):
 def test_a_minute_of_many_purchases_is_gone_through_once(spark, sf001):
     # A frame up to the last row is read anew for each row, which is quadratic for a busy account.
     assert "unboundedfollowing" not in _plan(jobs.fact_purchases(spark, sf001))
+
+
+def test_sessions_are_shuffled_by_hour_only_once(spark, sf001):
+    plan = _plan(jobs.peak_concurrency(spark, sf001))
+    assert len([line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(player_id")]) == 1
