@@ -1,4 +1,27 @@
+from questline import session
 from questline.plans import jobs, stages
+from questline.plans.inputs import open_star
+from questline.sources.store import TableStore
+from tests.builders import event, events_df
+
+
+def test_a_long_log_gets_more_shuffle_partitions(spark, sf0001, monkeypatch):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    expected = sorted(jobs.fact_sessions(spark, sf0001).collect(), key=lambda r: r.session_key)
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 500)
+    events = open_star(spark, sf0001).inputs.events
+    assert int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")) == -(-events.count() // 500) > usual
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == usual
+    assert sorted(jobs.fact_sessions(spark, sf0001).collect(), key=lambda r: r.session_key) == expected
+
+
+def test_a_long_written_table_gets_more_shuffle_partitions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 1)
+    store = TableStore(spark, scratch)
+    store.write("events", events_df(spark, [event(player=f"P{i}") for i in range(20)]))
+    read = store.read("events")
+    assert read.sparkSession.conf.get("spark.sql.shuffle.partitions") == "20"
+    assert read.groupBy("player_id").count().count() == 20
 
 
 def test_exported_analysis_reads_the_written_star_schema(spark, sf0001, scratch, monkeypatch):
