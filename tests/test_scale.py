@@ -15,6 +15,17 @@ def test_a_long_log_gets_more_shuffle_partitions(spark, sf0001, monkeypatch):
     assert sorted(jobs.fact_sessions(spark, sf0001).collect(), key=lambda r: r.session_key) == expected
 
 
+def test_tasks_over_a_long_log_stay_small(spark, sf0001, monkeypatch):
+    split, merged = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 500)
+    caller = session.own_session(spark)
+    caller.conf.set(merged, "1m")
+    conf = open_star(caller, sf0001).inputs.events.sparkSession.conf
+    assert int(conf.get(split)) == session.TASK_BYTES[split]
+    assert int(conf.get(merged)) == 1 << 20  # smaller already
+    assert caller.conf.get(merged) == "1m"
+
+
 def test_a_long_written_table_gets_more_shuffle_partitions(spark, scratch, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_PARTITION", 1)
     store = TableStore(spark, scratch)
