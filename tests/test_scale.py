@@ -24,6 +24,7 @@ def test_tasks_over_a_long_log_stay_small(spark, sf0001, monkeypatch):
     assert int(conf.get(split)) == session.TASK_BYTES[split]
     assert int(conf.get(merged)) == 1 << 20  # smaller already
     assert caller.conf.get(merged) == "1m"
+    assert int(conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")) <= 32 << 20  # splits a busy account's rows
 
 
 def test_a_long_written_table_gets_more_shuffle_partitions(spark, scratch, monkeypatch):
