@@ -54,3 +54,12 @@ def test_a_minute_of_many_purchases_is_gone_through_once(spark, sf001):
 def test_sessions_are_shuffled_by_hour_only_once(spark, sf001):
     plan = _plan(jobs.peak_concurrency(spark, sf001))
     assert len([line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(player_id")]) == 1
+
+
+def test_numbered_sessions_are_not_shuffled_again(spark, sf001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for players too many to broadcast
+    try:
+        assert "hashpartitioning" not in _plan(jobs.fact_sessions(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
