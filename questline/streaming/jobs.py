@@ -5,6 +5,7 @@ keeps its own checkpoint, so it can stop and resume without losing or
 repeating a row.  Sessions are appended through Spark's file sink, which
 commits each micro-batch exactly once; aggregates are Spark streaming
 aggregations in update mode whose changed rows are upserted by batch id;
+player profiles merge each batch's small aggregates with earlier ones;
 de-duplication checks each batch against the written events of the same days.
 """
 
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from questline import schemas
-from questline.functions import round_half_even, round_half_up
+from questline.functions import round_half_up
 from questline.operators.keys import with_dense_key
-from questline.operators.star import PURCHASE, QUIT, is_session, session_rows
+from questline.operators.star import COMBO_KEYS, is_session, merge_combos, player_combos, profiles_from_combos, session_rows
 from questline.session import streaming_session
 from questline.streaming.keyed import UpsertLog
 
@@ -161,45 +162,32 @@ def start_player_profiles(
     spark: SparkSession, source_dir: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Lifetime player aggregates in streaming state; changed players are upserted by player_id.
+    """Lifetime player profiles; the players whom a batch changes are upserted by player_id.
+
+    A batch is aggregated to a few rows per player (``player_combos``) and added to those of earlier batches; the
+    profiles of its players are made from both.  So each event is aggregated once, and only small rows are kept.
 
     A player also gets a surrogate key with their first session.  Keys go on
     from the largest one given, in order of arrival, and are never changed.
     """
-    events = event_stream(spark, source_dir, max_files_per_trigger).filter(F.col("player_id").isNotNull())
-    session = is_session()
-    duration = F.when(session, F.col("session_duration_mins"))
-
-    def earliest(col: str):
-        return F.min(F.when(session & F.col(col).isNotNull(), F.struct(F.col("timestamp"), F.col(col).alias("v"))))
-
-    profiles = events.groupBy("player_id").agg(
-        F.count_if(session).alias("total_sessions"),
-        F.sum(duration).alias("sum_mins"),
-        F.count(duration).alias("n_mins"),
-        F.min(F.when(session, F.col("timestamp"))).alias("first_seen"),
-        F.max(F.when(session, F.col("timestamp"))).alias("last_seen"),
-        F.mode(F.when(session, F.col("game")), True).alias("favorite_game"),
-        F.mode(F.when(session, F.col("platform")), True).alias("favorite_platform"),
-        earliest("region").alias("region_at"),
-        earliest("player_type").alias("type_at"),
-        F.count_if(F.col("event_type") == PURCHASE).alias("total_purchases"),
-        F.sum(F.when(F.col("event_type") == PURCHASE, F.col("amount_usd").cast("decimal(38,12)"))).alias("spent"),
-        F.bool_or(F.col("event_type") == QUIT).alias("is_churned"),
-        F.min(F.when(session, F.col("received_at"))).alias("first_landed"),
+    landed = F.min(F.when(is_session(), F.col("received_at"))).alias("landed")
+    combos = UpsertLog(
+        spark, f"{output}/combos", tuple(COMBO_KEYS), merge=lambda rows: merge_combos(rows, F.min("landed").alias("landed"))
     )
-    log = UpsertLog(spark, f"{output}/players", ("player_id",))
+    players = UpsertLog(spark, f"{output}/players", ("player_id",))
     keys = _player_keys(spark, output)
 
     def upsert_players(batch: DataFrame, batch_id: int) -> None:
-        log.upsert(batch_id, batch.filter(F.col("total_sessions") > 0))
+        combos.upsert(batch_id, player_combos(batch, landed))
+        new = combos.batch(batch_id)
+        changed = new.select("player_id").distinct()
+        players.upsert(batch_id, profiles_from_combos(combos.read_all().join(changed, "player_id", "left_semi")))
         if not keys.committed(batch_id):
-            # From what was written, as using the batch again would aggregate it again.
-            keys.upsert(batch_id, _new_keys(log.batch(batch_id).select("player_id", "first_landed"), keys))
+            seen = new.filter("n > 0").groupBy("player_id").agg(F.min("landed").alias("first_landed"))
+            keys.upsert(batch_id, _new_keys(seen, keys))
 
-    writer = profiles.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        upsert_players
-    )
+    events = event_stream(spark, source_dir, max_files_per_trigger)
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert_players)
     return _trigger(writer, available_now).start()
 
 
@@ -211,7 +199,7 @@ def _new_keys(seen: DataFrame, keys: UpsertLog) -> DataFrame:
     """Keys of the players of a batch that have none yet, after the largest one given."""
     given = 0
     try:
-        known = keys.read()
+        known = keys.read_all()  # a key is written once
         seen = seen.join(known, "player_id", "left_anti")
         given = known.agg(F.max("player_key")).first()[0] or 0
     except FileNotFoundError:
@@ -223,29 +211,11 @@ def _new_keys(seen: DataFrame, keys: UpsertLog) -> DataFrame:
 def read_keyed_player_profiles(spark: SparkSession, output: str) -> DataFrame:
     """``read_player_profiles`` with each player's lasting ``player_key`` in front."""
     profiles = read_player_profiles(spark, output)
-    return profiles.join(_player_keys(spark, output).read(), "player_id").select("player_key", *profiles.columns)
+    return profiles.join(_player_keys(spark, output).read_all(), "player_id").select("player_key", *profiles.columns)
 
 
 def read_player_profiles(spark: SparkSession, output: str) -> DataFrame:
-    rows = UpsertLog(spark, f"{output}/players", ("player_id",)).read()
-    play = F.coalesce(F.col("sum_mins"), F.lit(0.0)).cast("double")
-    return rows.select(
-        "player_id",
-        F.col("total_sessions").cast("bigint").alias("total_sessions"),
-        play.alias("total_playtime_mins"),
-        round_half_even(F.try_divide(F.col("sum_mins"), F.col("n_mins")), 1).alias("avg_session_mins"),
-        "first_seen",
-        "last_seen",
-        "favorite_game",
-        "favorite_platform",
-        F.col("region_at.v").alias("region"),
-        F.col("type_at.v").alias("player_type"),
-        F.col("total_purchases").cast("bigint").alias("total_purchases"),
-        F.bround(F.coalesce(F.col("spent"), F.lit(0).cast("decimal(38,12)")), 2).cast("double").alias("total_spent_usd"),
-        F.coalesce(F.col("is_churned"), F.lit(False)).alias("is_churned"),
-        round_half_even(play / 60.0, 1).alias("total_playtime_hrs"),
-        (F.expr("timestampdiff(DAY, first_seen, last_seen)") + F.lit(1)).cast("bigint").alias("days_active"),
-    )
+    return UpsertLog(spark, f"{output}/players", ("player_id",)).read()
 
 
 # ------------------------------------------------------------------- dedupe

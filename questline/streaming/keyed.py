@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -36,6 +37,8 @@ class UpsertLog:
     keys: tuple[str, ...]
     # Columns each batch folder is partitioned by; filters on them read only matching folders.
     partition_by: tuple[str, ...] = ()
+    # For logs whose batches add up instead of replacing rows: merges the rows of several batches into the current ones.
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
     def _log_path(self) -> str:
         return f"{self.root.rstrip('/')}/_batches"
@@ -68,8 +71,9 @@ class UpsertLog:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)
-        commit = self.spark.createDataFrame([(batch_id, path, tagged.schema.json(), folded)], _LOG_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self._log_path())
+        commit = {"batch_id": F.lit(batch_id).cast("bigint"), "path": F.lit(path), "schema_json": F.lit(tagged.schema.json()), "folded": F.lit(folded)}
+        # A row made by Spark itself: one from Python would start a Python worker for every commit.
+        self.spark.range(0, 1, 1, 1).select(*[value.alias(name) for name, value in commit.items()]).write.mode("append").parquet(self._log_path())
 
     def _live(self) -> list:
         """Commits that a read needs: the newest fold and the batches after it, one folder for each."""
@@ -99,6 +103,9 @@ class UpsertLog:
 
     def _latest(self, where: Column | None = None) -> DataFrame:
         rows = self._rows(where)
+        if self.merge:
+            newest = max(r["batch_id"] for r in self._live())
+            return self.merge(rows.drop(_BATCH)).withColumn(_BATCH, F.lit(newest).cast("bigint"))
         latest = Window.partitionBy(*[F.col(k) for k in self.keys]).orderBy(F.col(_BATCH).desc())
         return rows.withColumn("_rn", F.row_number().over(latest)).filter(F.col("_rn") == 1).drop("_rn")
 

@@ -24,10 +24,16 @@ def test_engagement_plan_prunes_and_pushes_down(spark, sf001):
 def test_player_profiles_scan_the_log_once(spark, sf001):
     events = jobs.read_events(spark, sf001)
     assert _scans(star.player_combos(events)) == 1
-    # The five branches read the kept combinations, not the log.
+    # Profiles read the kept combinations, not the log.
     assert _scans(star.player_profiles(events)) == 0
 
 
+def test_player_profiles_take_one_shuffle_after_their_combinations(spark, sf001):
+    profiles = star.player_profiles(jobs.read_events(spark, sf001))
+    plan = profiles._sc._jvm.PythonSQLUtils.explainString(profiles._jdf.queryExecution(), "simple")
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_engagement_needs_no_player_dimension(spark, sf001):
     for job in (jobs.daily_active, jobs.regional_stats, jobs.hourly_pattern):
         plan = _plan(job(spark, sf001))
